@@ -78,7 +78,12 @@ def source_precedence(file_readings: DataFrame, duw_endpoints: DataFrame) -> Dat
 
 
 def readings_union(file_part: DataFrame, poll_part: DataFrame) -> DataFrame:
-    """File and console readings of each slot as one stream; duplicates stay."""
+    """File and console readings of each slot as one stream; duplicates stay.
+
+    ``file_part`` is the output of source_precedence; ``poll_part`` holds the
+    paired polls with a temperature (slot, enm, du_type, ne, temperature,
+    capture_id).
+    """
     files = file_part.select(
         "slot", "enm", "du_type", "ne", "temperature", "temperature_level",
         F.lit("file").alias("source"), F.col("file_id").alias("origin_id"),
