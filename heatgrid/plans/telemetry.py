@@ -33,6 +33,8 @@ class SlotReport:
     valid: DataFrame
     regions: DataFrame
     max_local_sites: int = coloring.DEFAULT_MAX_LOCAL_SITES
+    known_nodes: DataFrame | None = None
+    known_sites: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> "SlotReport":
@@ -43,9 +45,9 @@ class SlotReport:
 
     def _dims(self) -> tuple[DataFrame, DataFrame]:
         if not hasattr(self, "_dim_pair"):
-            self._dim_pair = dimensions.node_and_site_insert(
-                _empty(self.spark, dimensions.NODE_SCHEMA), _empty(self.spark, dimensions.SITE_SCHEMA), self.valid
-            )
+            nodes = self.known_nodes if self.known_nodes is not None else _empty(self.spark, dimensions.NODE_SCHEMA)
+            sites = self.known_sites if self.known_sites is not None else _empty(self.spark, dimensions.SITE_SCHEMA)
+            self._dim_pair = dimensions.node_and_site_insert(nodes, sites, self.valid)
         return self._dim_pair
 
     def nodes(self) -> DataFrame:
