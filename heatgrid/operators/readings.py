@@ -16,10 +16,11 @@ def site_id_normalize(readings: DataFrame) -> DataFrame:
     return names.select("ne", site_code("ne").alias("bs")).where(F.col("bs").isNotNull())
 
 
-def reading_validate(readings: DataFrame) -> DataFrame:
+def reading_validate(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every reading with its site code and a status: ok, no_site, bad_type or no_temperature.
 
     BB records pass with NULL measures; other kinds need a temperature.
+    ``keep`` names further columns carried through unchanged.
     """
     bs = site_code("ne")
     kind_ok = F.col("du_type").isin(*EQUIPMENT_KINDS)
@@ -38,6 +39,7 @@ def reading_validate(readings: DataFrame) -> DataFrame:
         F.col("temperature").cast("double").alias("temperature"),
         F.col("temperature_level").cast("int").alias("temperature_level"),
         status.alias("status"),
+        *keep,
     )
 
 
