@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,13 +47,19 @@ def with_positions(
     """
     keys = [F.col(c).asc() for c in group_cols] + list(order)
     n = _partitions(df, num_partitions)
-    numbered = materialize(
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_piece", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id()),
-        "positions",
-    )
+    # Range partitioning samples its input before the shuffle; keeping the
+    # input spares computing it twice (it spills to disk when large).
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered = materialize(
+            kept.repartitionByRange(n, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_piece", F.spark_partition_id())
+            .withColumn("_seq", F.monotonically_increasing_id()),
+            "positions",
+        )
+    finally:
+        kept.unpersist()
     pieces = numbered.groupBy("_piece", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
     )

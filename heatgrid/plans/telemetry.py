@@ -85,8 +85,10 @@ class SlotReport:
         return self._adj
 
     def colors(self) -> DataFrame:
-        sites = self.long_positions().select("slot", "enm", "bs").distinct()
-        return coloring.site_coloring(sites, self.adjacency(), self.max_local_sites)
+        if not hasattr(self, "_colors"):
+            sites = self.long_positions().select("slot", "enm", "bs").distinct()
+            self._colors = materialize(coloring.site_coloring(sites, self.adjacency(), self.max_local_sites), "colors")
+        return self._colors
 
     def report(self) -> DataFrame:
         info = report.site_report_info(self.matrix(), self.colors())
