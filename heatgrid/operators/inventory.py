@@ -131,6 +131,15 @@ def inventory_flat_parse(mo_exports: DataFrame) -> DataFrame:
     )
 
 
+def mo_export_scan(mo_exports: DataFrame) -> DataFrame:
+    """Export rows as field lists: enm, query, line, fields (split on '|', trailing empties kept).
+
+    Rows are ragged (their width depends on the query), so they are read as
+    text and split rather than parsed as CSV.
+    """
+    return mo_exports.select("enm", "query", "line", fields(F.col("line")).alias("fields"))
+
+
 def inventory_rows(mo_exports: DataFrame) -> DataFrame:
     """Union of both shapes over all servers and queries; no deduplication."""
     return inventory_struct_parse(mo_exports).unionByName(inventory_flat_parse(mo_exports))

@@ -51,6 +51,16 @@ def inventory_rejects(spark: SparkSession, root: str) -> DataFrame:
     return I.inventory_rejects(_exports(spark, root))
 
 
+def mo_export_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every export row of every server as a list of fields."""
+    return I.mo_export_scan(_exports(spark, root))
+
+
+def inventory_report(spark: SparkSession, root: str) -> DataFrame:
+    """The day's inventory rows of both shapes, all servers and queries, before storage."""
+    return I.inventory_rows(_exports(spark, root))
+
+
 class InventoryStore:
     """Daily snapshots partitioned by r_date, a day ledger, rejects and text exports."""
 
