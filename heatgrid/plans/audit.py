@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrid.operators import console as C
-from heatgrid.operators import pmxml as P
 from heatgrid.operators import readings as R
 from heatgrid.operators.audit import count_by_status, run_audit as union_counts
+from heatgrid.plans.console import decoded_readings
 from heatgrid.sources.tables import read_table
 
 
@@ -37,6 +37,6 @@ def stage_counts(
 def run_audit(spark: SparkSession, root: str) -> DataFrame:
     """Counts per slot, stage and status over the landed files, captures and stored readings."""
     endpoints = C.endpoint_parse(read_table(spark, root, "mo_exports"))
-    files = P.pm_readings(P.decode_files(read_table(spark, root, "pm_files")))
+    files = decoded_readings(read_table(spark, root, "pm_files"))
     polls = C.poll_readings(C.poll_capture_join(endpoints, read_table(spark, root, "captures")))
     return stage_counts(files, polls, endpoints.where(F.col("du_type") == "DUW"), read_table(spark, root, "readings"))

@@ -13,6 +13,7 @@ from heatgrid.operators import console as C
 from heatgrid.operators import pmxml as P
 from heatgrid.operators import readings as R
 from heatgrid.operators import sfp
+from heatgrid.operators.positions import materialize
 from heatgrid.operators.store import VersionedTable
 from heatgrid.plans.files import ingest_files
 from heatgrid.operators.manifest import pm_file_manifest as manifest_of
@@ -72,7 +73,16 @@ def console_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _file_readings(spark: SparkSession, root: str) -> DataFrame:
-    return P.pm_readings(P.decode_files(read_table(spark, root, "pm_files")))
+    """Per-file reading records, decoded once and written as a stage table.
+
+    Later filters on the status would otherwise be pushed below the decode
+    and parse each file a second time.
+    """
+    return decoded_readings(read_table(spark, root, "pm_files"))
+
+
+def decoded_readings(pm_files: DataFrame) -> DataFrame:
+    return materialize(P.pm_readings(P.decode_files(pm_files)), "decoded")
 
 
 def source_precedence(spark: SparkSession, root: str) -> DataFrame:
