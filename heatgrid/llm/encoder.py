@@ -41,9 +41,9 @@ class WordEncoder:
         """Add the ids of new words to a store; what follows a word's letters is encoded apart."""
         if len(store) > KEPT_WORDS:
             store.clear()
-        new = words - store.keys()
+        new = {w for w in words if w not in store}
         heads = {w: m.end() for w in new if (m := LETTERS.match(w))}
-        plain = list((new - heads.keys()) | ({w[:e] for w, e in heads.items()} - store.keys()))
+        plain = list((new - heads.keys()) | {s for w, e in heads.items() if (s := w[:e]) not in store})
         store.update(zip(plain, self._ids([space + w for w in plain])))
         tails = list({w[e:] for w, e in heads.items()})
         known = dict(zip(tails, self._ids(tails)))

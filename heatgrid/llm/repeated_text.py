@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatgrid.llm.rolling import RollingHash
 from heatgrid.operators.positions import materialize
 
 #: Leading bytes of a sampled suffix that name its bucket.
@@ -34,24 +35,6 @@ BLOCK = 1 << 20
 #: Distinct texts that a bucket holds before it is dealt out by distance.
 BUCKET = 20_000
 
-_BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
-_FACTOR = 0x9E3779B97F4A7C15
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash factor and of its inverse, modulo 2^64."""
-    size = 1 << max(16, (n - 1).bit_length())
-    if size not in _powers:
-        _powers.clear()
-        for_each = np.full(size, _FACTOR, np.uint64), np.full(size, pow(_FACTOR, -1, 1 << 64), np.uint64)
-        for table in for_each:
-            table[0] = 1
-            np.multiply.accumulate(table, out=table)
-        _powers[size] = for_each
-    return _powers[size]
-
-
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least value of every window of ``width`` neighbours."""
     n = len(values) - width + 1
@@ -73,13 +56,8 @@ def sampled(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     none = np.empty(0, np.int64)
     if len(data) < length:
         return none.astype(np.uint64), none, none, none
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
     n = len(data) - SEED_BYTES + 1
-    seeds = (sums[SEED_BYTES:] - sums[:n]) * inverse[:n]
-    seeds ^= seeds >> np.uint64(31)
-    seeds *= np.uint64(0xBF58476D1CE4E5B9)
+    seeds = RollingHash(data).windows(SEED_BYTES)
     low = np.uint64((1 << 28) - 1)
     best = _window_minima((seeds & ~low) | np.arange(n, dtype=np.uint64), length - SEED_BYTES + 1)
     at = (best & low).astype(np.int64)
