@@ -6,6 +6,7 @@ import heapq
 import re
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from sentencepiece import SentencePieceProcessor
 #: Words whose segmentations a task keeps.
 KEPT_WORDS = 300_000
 SPACE = "▁"
-#: A run of spaces with the characters up to the next space; no piece reaches over its end.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: A run of spaces with the characters up to the next space or line break, which no piece reaches over.
+WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 Path = tuple[float, bytes]
 
@@ -39,29 +40,33 @@ class Segmenter:
         p = self.processor
         normal = [i for i in range(p.get_piece_size()) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))]
         self.pieces = {p.id_to_piece(i): (p.get_score(i), i) for i in normal}
-        self.longest = max(map(len, self.pieces))
+        self.ends = {piece[k:] for piece in self.pieces for k in range(len(piece))}
         self.fallback = min(score for score, _ in self.pieces.values()) - 10
         self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.words: dict[str, list[Path]] = {}
+        self.words: dict[str, tuple[float, bytes, float, list[Path]]] = {}
 
     def word(self, text: str) -> list[Path]:
         """The best segmentations of a word, best first, as score and little-endian 32-bit ids."""
-        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(text) + 1)]
-        ahead = [0.0] + [-np.inf] * len(text)
+        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
+        ahead, pieces, ends = [0.0], self.pieces, self.ends
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if found := self.pieces.get(text[start:end]):
-                    arcs[end].append((start, found[0], (found[1],)))
-            if text[end - 1] not in self.pieces:
+            own, start = [], end - 1
+            while start >= 0 and (part := text[start:end]) in ends:
+                if part in pieces:
+                    score, piece = pieces[part]
+                    own.append((start, score, (piece,)))
+                start -= 1
+            if text[end - 1] not in pieces:
                 ids = tuple(self.bytes[b] for b in text[end - 1].encode("utf-8", "surrogatepass"))
-                arcs[end].append((end - 1, self.fallback, ids))
-            ahead[end] = max(ahead[start] + score for start, score, _ in arcs[end])
+                own.append((end - 1, self.fallback, ids))
+            arcs.append(own)
+            ahead.append(max([ahead[start] + score for start, score, _ in own]))
         out: list[Path] = []
         queue: list[tuple[float, int, tuple[int, ...], float]] = [(-ahead[-1], len(text), (), 0.0)]
         while queue and len(out) < self.n:
             total, at, ids, behind = heapq.heappop(queue)
             if not at:
-                out.append((-total, np.array(ids, "<u4").tobytes()))
+                out.append((-total, pack(f"<{len(ids)}I", *ids)))
                 continue
             for start, score, own in arcs[at]:
                 heapq.heappush(queue, (-(ahead[start] + score + behind), start, own + ids, score + behind))
@@ -73,15 +78,23 @@ class Segmenter:
             self.words.clear()
         words = WORD.findall(self.processor.normalize(text).replace(" ", SPACE))
         known = self.words
-        for w in {w for w in words if w not in known}:
-            known[w] = self.word(w)
-        lists = [known[w] for w in words]
-        base = [paths[0][1] for paths in lists]
-        score = sum(paths[0][0] for paths in lists)
+        for w in words:
+            if w not in known:
+                paths = self.word(w)
+                known[w] = *paths[0], paths[0][0] - paths[1][0] if len(paths) > 1 else np.inf, paths
+        found = [known[w] for w in words]
+        base = [f[1] for f in found]
+        score = sum([f[0] for f in found])
         # Only the words whose second choice costs least can change in the n best texts.
-        cost = [(paths[0][0] - paths[1][0], i) for i, paths in enumerate(lists) if len(paths) > 1]
+        cost = [f[2] for f in found]
+        cheapest = []
+        for _ in range(min(self.n - 1, len(cost))):
+            if (least := min(cost)) < np.inf:
+                cheapest.append(cost.index(least))
+                cost[cheapest[-1]] = np.inf
+        lists = {i: found[i][3] for i in cheapest}
         best: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for _, i in heapq.nsmallest(self.n - 1, cost):
+        for i in cheapest:
             more = [(c + lists[i][0][0] - s, (*changes, (i, k))) for c, changes in best for k, (s, _) in enumerate(lists[i]) if k]
             best = heapq.nsmallest(self.n, best + more)
         out = []
@@ -112,7 +125,7 @@ def best_segmentations(docs: DataFrame, model_path: str, n: int = 3, with_ids: b
 
     Returns doc_id, choice (0 is the best), score (sum of the pieces' scores),
     n_pieces, ids_crc32 (ids as little-endian unsigned 32-bit numbers), exact
-    (decoding gives the text back) and, if asked for, ids.  A text with fewer
+    (decoding the best one gives the text back) and, if asked for, ids.  A text with fewer
     segmentations has fewer rows; null and empty text have one without pieces.
     """
     with open(model_path, "rb") as file:
@@ -123,8 +136,9 @@ def best_segmentations(docs: DataFrame, model_path: str, n: int = 3, with_ids: b
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                for choice, (score, ids) in enumerate(search.text(text or "")):
-                    rows.append((i, choice, score, len(ids) // 4, zlib.crc32(ids), search.decode(ids) == (text or ""), ids))
+                best = search.text(text or "")
+                exact = search.decode(best[0][1]) == (text or "")
+                rows += [(i, k, score, len(ids) // 4, zlib.crc32(ids), exact, ids) for k, (score, ids) in enumerate(best)]
             row, choice, score, size, crc, exact, ids = zip(*rows) if rows else [()] * 7
             arrays = [
                 batch.column(0).take(pa.array(row, pa.int64())), pa.array(choice, pa.int32()), pa.array(score, pa.float64()),
