@@ -32,8 +32,3 @@ def local_format(ts: Column, fmt: str, offset: str = LOCAL_OFFSET) -> Column:
 def slot_label(ts: Column) -> Column:
     """Slot label yyyyMMdd.HHmm in local time."""
     return local_format(ts, "yyyyMMdd.HHmm")
-
-
-def slot_epoch(ts: Column) -> Column:
-    """Epoch seconds of a slot, the storage partition key."""
-    return F.unix_seconds(ts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = "^[0-9]+$"
+DIGITS = "\\A[0-9]+\\z"
 
 
 def lines(text: Column, breaks: str = "[\\r\\n]") -> Column:

@@ -4,34 +4,30 @@ Colouring order: degree descending, then the hex MD5 of ``enm|bs``; each site
 takes the smallest colour in 1..25 not held by an already coloured neighbour.
 With at most 24 neighbours, 25 colours always suffice.
 
-Two exact ways compute the same colours:
-
-* slots with at most ``max_local_sites`` sites are coloured inside one task
-  each (``applyInPandas``): the group size is checked before it is formed;
-* larger slots are coloured by Jones-Plassmann rounds: in each round every
-  uncoloured site whose higher-priority neighbours are all coloured takes the
-  smallest colour they leave free.  For a fixed priority this equals the
-  sequential greedy result.  Lineage is cut by a checkpoint every round.
+A site's colour depends on all sites before it, so a slot is coloured in
+blocks of its priority order.  Every block of every slot is a small task that
+gets the colours its sites' neighbours took in earlier blocks; the blocks of
+different slots run side by side.  A task's size is bounded however many sites
+a slot has.
 """
 
 from __future__ import annotations
 
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatgrid.operators.positions import with_positions
+from heatgrid.operators.positions import materialize, with_positions
 
-# The per-slot function runs in Python workers; shipping it by value keeps it
+# The block function runs in Python workers; shipping it by value keeps it
 # usable where the package is installed on the driver only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_COLORS = 25
-DEFAULT_MAX_LOCAL_SITES = 200_000
+# Sites of a slot that one task colours.
+BLOCK_SITES = 10_000
 
 
 def rank_adjacency(long_pos: DataFrame) -> DataFrame:
@@ -54,113 +50,39 @@ def _sites_with_degree(sites: DataFrame, edges: DataFrame) -> DataFrame:
     return v.withColumn("h", F.md5(F.concat(F.col("enm"), F.lit("|"), F.col("bs"))))
 
 
-PRIORITY = ["slot", "degree", "h", "enm", "bs"]
-PRIORITY_ASCENDING = [True, False, True, True, True]
-COLOR_SCHEMA = "slot timestamp, enm string, bs string, degree int, color int"
-
-
-def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential greedy colouring of whole slots.
-
-    Sites are put in priority order, neighbour keys become row numbers, and
-    each site takes the smallest colour its already coloured neighbours leave.
-    """
-    pdf = pdf.sort_values(PRIORITY, ascending=PRIORITY_ASCENDING, kind="stable").reset_index(drop=True)
-    slot_ns = pdf["slot"].astype("int64").to_numpy()
-    keys = pd.Series(slot_ns.astype(str)) + "#" + pdf["enm"] + "|" + pdf["bs"]
-    index = pd.Series(np.arange(len(pdf)), index=keys.to_numpy())
-    nb = pdf[["nbrs"]].assign(v=np.arange(len(pdf)), s=slot_ns.astype(str)).explode("nbrs").dropna(subset=["nbrs"])
-    u = index.reindex((nb["s"] + "#" + nb["nbrs"]).to_numpy()).to_numpy()
-    v = nb["v"].to_numpy()
-    keep = ~np.isnan(u) if u.dtype.kind == "f" else np.ones(len(u), dtype=bool)
-    u, v = u[keep].astype(np.int64), v[keep].astype(np.int64)
-    earlier = u < v
-    u, v = u[earlier], v[earlier]
-    order = np.argsort(v, kind="stable")
-    u, v = u[order], v[order]
-    bounds = np.searchsorted(v, np.arange(len(pdf) + 1)).tolist()
-    preds = u.tolist()
-    colors = [0] * len(pdf)
-    for i in range(len(pdf)):
-        used = {colors[j] for j in preds[bounds[i] : bounds[i + 1]]}
-        c = 1
-        while c in used:
-            c += 1
-        colors[i] = c
-    return pd.DataFrame(
-        {
-            "slot": pdf["slot"],
-            "enm": pdf["enm"],
-            "bs": pdf["bs"],
-            "degree": pdf["degree"].astype(np.int32),
-            "color": np.asarray(colors, dtype=np.int32),
-        }
-    )
-
-
-def _greedy_partitions(batches):
-    """Colour a partition whose rows are clustered by slot, holding at most one open slot in memory."""
-    pending = None
-    for batch in batches:
-        if len(batch) == 0:
-            continue
-        buf = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
-        last = buf["slot"].iloc[-1]
-        complete = buf["slot"] != last
-        if complete.any():
-            yield _greedy(buf[complete])
-        pending = buf[~complete]
-    if pending is not None and len(pending):
-        yield _greedy(pending)
-
-
-def _color_in_tasks(v: DataFrame, edges: DataFrame) -> DataFrame:
-    nbrs = edges.groupBy("slot", "enm", "bs").agg(
-        F.collect_list(F.concat(F.col("n_enm"), F.lit("|"), F.col("n_bs"))).alias("nbrs")
-    )
-    rows = v.join(nbrs, ["slot", "enm", "bs"], "left")
-    n = int(v.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = rows.repartition(n, "slot").sortWithinPartitions("slot")
-    return clustered.mapInPandas(_greedy_partitions, schema=COLOR_SCHEMA)
-
+def _color_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Colour one block of a slot: ``before`` holds earlier ranks of the block, ``taken`` earlier colours as bits."""
+    block = block.sort_values("rank")
+    colors: dict[int, int] = {}
+    for rank, before, taken in zip(block["rank"], block["before"], block["taken"]):
+        for other in before if before is not None else ():
+            taken |= 1 << colors[other]
+        free = ~(taken | 1)
+        colors[rank] = (free & -free).bit_length() - 1
+    return pd.DataFrame({"slot": block["slot"], "rank": block["rank"], "color": list(colors.values())})
 
-def _color_in_rounds(v: DataFrame, edges: DataFrame) -> DataFrame:
-    """Jones-Plassmann rounds over all given slots at once, on priority ranks."""
-    order = [F.col("degree").desc(), F.col("h").asc(), F.col("enm").asc(), F.col("bs").asc()]
-    ranked = with_positions(v, ["slot"], order, name="rank")
-    left = ranked.select("slot", "enm", "bs", "rank")
-    right = ranked.select("slot", F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs"), F.col("rank").alias("n_rank"))
-    redges = edges.join(left, ["slot", "enm", "bs"]).join(right, ["slot", "n_enm", "n_bs"])
-    preds = redges.where(F.col("n_rank") < F.col("rank")).select("slot", "rank", "n_rank").checkpoint()
-    todo = ranked.select("slot", "rank").checkpoint()
-    done = v.sparkSession.createDataFrame([], "slot timestamp, rank long, color int")
-    while not todo.isEmpty():
-        # Predecessors' colours; NULL while a predecessor is uncoloured.
-        seen = preds.join(todo, ["slot", "rank"], "left_semi").join(
-            done.select("slot", F.col("rank").alias("n_rank"), "color"), ["slot", "n_rank"], "left"
-        )
-        stats = seen.groupBy("slot", "rank").agg(
-            F.count_if(F.col("color").isNull()).alias("waiting"),
-            F.collect_set("color").alias("used"),
-        )
-        ready = todo.join(stats, ["slot", "rank"], "left").where(F.coalesce("waiting", F.lit(0)) == 0)
-        free = F.array_except(F.sequence(F.lit(1), F.lit(MAX_COLORS)), F.coalesce("used", F.array().cast("array<int>")))
-        newly = ready.select("slot", "rank", F.array_min(free).cast("int").alias("color")).checkpoint()
-        done = done.unionByName(newly).checkpoint()
-        todo = todo.join(newly, ["slot", "rank"], "left_anti").checkpoint()
-    out = ranked.join(done, ["slot", "rank"], "inner")
-    return out.select("slot", "enm", "bs", "degree", "color")
 
-
-def site_coloring(sites: DataFrame, edges: DataFrame, max_local_sites: int = DEFAULT_MAX_LOCAL_SITES) -> DataFrame:
+def site_coloring(sites: DataFrame, edges: DataFrame) -> DataFrame:
     """Colour per slot and site: slot, enm, bs, degree, color."""
-    v = _sites_with_degree(sites, edges)
-    sizes = v.groupBy("slot").agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= max_local_sites).select("slot")
-    large = sizes.where(F.col("_n") > max_local_sites).select("slot")
-    colors = _color_in_tasks(v.join(small, "slot", "left_semi"), edges.join(small, "slot", "left_semi"))
-    if not large.isEmpty():
-        colors = colors.unionByName(
-            _color_in_rounds(v.join(large, "slot", "left_semi"), edges.join(large, "slot", "left_semi"))
+    order = [F.col("degree").desc(), F.col("h").asc(), F.col("enm").asc(), F.col("bs").asc()]
+    ranked = with_positions(_sites_with_degree(sites, edges), ["slot"], order, name="rank")
+    ranked = materialize(ranked.select("slot", "enm", "bs", "degree", "rank"), "priorities")
+    here = ranked.select("slot", "enm", "bs", "rank")
+    there = ranked.select("slot", F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs"), F.col("rank").alias("n_rank"))
+    links = edges.join(here, ["slot", "enm", "bs"]).join(there, ["slot", "n_enm", "n_bs"])
+    links = materialize(links.where("n_rank < rank").select("slot", "rank", "n_rank"), "earlier-neighbours")
+    last = ranked.agg(F.max("rank")).first()[0] or 0
+    colors = ranked.sparkSession.createDataFrame([], "slot timestamp, rank long, color int")
+    for first in range(1, last + 1, BLOCK_SITES):
+        in_block = F.col("rank").between(first, first + BLOCK_SITES - 1)
+        own = links.where(in_block)
+        known = own.join(colors.withColumnRenamed("rank", "n_rank"), ["slot", "n_rank"], "left")
+        seen = known.groupBy("slot", "rank").agg(
+            F.collect_list(F.when(F.col("n_rank") >= first, F.col("n_rank"))).alias("before"),
+            F.bit_or(F.expr("shiftleft(1L, color)")).alias("taken"),
         )
-    return colors
+        block = ranked.where(in_block).select("slot", "rank").join(seen, ["slot", "rank"], "left")
+        block = block.withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+        done = materialize(block.groupBy("slot").applyInPandas(_color_block, "slot timestamp, rank long, color int"), "colors")
+        colors = colors.unionByName(done)
+    return ranked.join(colors, ["slot", "rank"]).select("slot", "enm", "bs", "degree", "color")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ ORDERINGS = [
     ("dus", "max_dus", "has_dus"),
 ]
 ORDERING_NAMES = [o[0] for o in ORDERINGS]
+MATRIX_COLUMNS = [f"p_{n}" for n in ORDERING_NAMES] + [f"r_{n}" for n in ORDERING_NAMES]
 
 
 def site_max_temperature(valid: DataFrame) -> DataFrame:
@@ -41,17 +44,22 @@ def site_max_temperature(valid: DataFrame) -> DataFrame:
     )
 
 
-def _ordering_rows(site_max: DataFrame, site_regions: DataFrame) -> DataFrame:
+def _ordering_rows(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per slot, position column and site with the keys of that ordering.
 
     ``p_*`` columns sort by presence, metric, bs and enm; ``r_*`` columns sort
     by region (NULL first) and then the same keys, which is the order of
-    region first, then position.  One projection emits all twelve rows.
+    region first, then position.  One projection emits the rows of all wanted ``columns``.
     """
-    with_reg = site_max.join(site_regions.select("bs", "reg"), "bs", "left")
+    if any(c.startswith("r_") for c in columns):
+        with_reg = site_max.join(site_regions.select("bs", "reg"), "bs", "left")
+    else:
+        with_reg = site_max.withColumn("reg", F.lit(None).cast("string"))
     variants = []
     for prefix, region in (("p_", False), ("r_", True)):
         for name, metric, present in ORDERINGS:
+            if prefix + name not in columns:
+                continue
             variants.append(
                 F.struct(
                     F.lit(name).alias("ordering"),
@@ -65,15 +73,15 @@ def _ordering_rows(site_max: DataFrame, site_regions: DataFrame) -> DataFrame:
     return rows.select(*SITE, "reg", "o.*")
 
 
-def long_positions(site_max: DataFrame, site_regions: DataFrame) -> DataFrame:
-    """All twelve positions of every site of every slot, one positioning pass.
+def long_positions(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
+    """The wanted positions (all twelve by default) of every site of every slot, one positioning pass.
 
     Sites having the kind come first by metric descending (NULLs last), then
     the rest; ties by bs, then enm.  Region columns put the region (NULL
     first) in front of that order; their place is global, not per region.
     Columns: slot, ordering, column, enm, bs, reg, value.
     """
-    rows = _ordering_rows(site_max, site_regions)
+    rows = _ordering_rows(site_max, site_regions, columns)
     order = [
         F.col("reg_key").asc_nulls_first(),
         F.col("present").desc(),
@@ -119,18 +127,9 @@ def sites_without_type(site_max: DataFrame) -> DataFrame:
     return out
 
 
-MATRIX_COLUMNS = [f"p_{n}" for n in ORDERING_NAMES] + [f"r_{n}" for n in ORDERING_NAMES]
-
-
 def rank_matrix(long_pos: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per slot and site with group_id and its twelve positions; incomplete rows are dropped."""
     aggs = [F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in MATRIX_COLUMNS]
     wide = long_pos.groupBy("slot", "enm", "bs").agg(*aggs).dropna(subset=MATRIX_COLUMNS)
     out = wide.join(sites.select("enm", "bs", "group_id"), ["enm", "bs"], "left")
     return out.select("slot", "enm", "bs", "group_id", *MATRIX_COLUMNS)
-
-
-def incomplete_sites(long_pos: DataFrame) -> DataFrame:
-    """Sites of a slot lacking one of the twelve positions (counted by the run audit)."""
-    n = long_pos.groupBy("slot", "enm", "bs").agg(F.count_distinct("column").alias("n"))
-    return n.where(F.col("n") < len(MATRIX_COLUMNS))

@@ -47,14 +47,14 @@ def site_report_info(matrix: DataFrame, colors: DataFrame) -> DataFrame:
 
 
 def temperature_report(enriched: DataFrame, site_info: DataFrame) -> DataFrame:
-    """Every enriched reading with its site's six ranks and colour, per slot in overall order.
+    """Every enriched reading with its site's six ranks and colour.
 
     The join is keyed by slot and site; the site table is one row per slot
     and site, so it is broadcast when small, and adaptive execution splits a
     hot site's partition otherwise.
     """
     rows = enriched.join(site_info, ["slot", "enm", "bs"], "left")
-    return rows.select(*REPORT_COLUMNS).orderBy("slot", "g_f_temperature")
+    return rows.select(*REPORT_COLUMNS)
 
 
 def report_format(report: DataFrame, rank_offset: int = RANK_OFFSET) -> DataFrame:

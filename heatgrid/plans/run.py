@@ -1,6 +1,8 @@
 """The whole 15-minute job: from landed inputs to stored readings and the published report.
 
-Steps, each a Spark job over all slots present in the inputs:
+The job runs again and again on the same stores.  Each run works on the slots
+present in its inputs and adds only those not stored yet: earlier reports,
+ids and counts stay as they are.  Steps:
 
 1. file side: match landed counter files to the manifest, read each path
    once, decode, quarantine unreadable files, list missing ones;
@@ -8,9 +10,11 @@ Steps, each a Spark job over all slots present in the inputs:
    the digital-unit product), refresh the endpoint cache, pair captures and
    read console temperatures;
 3. merge: drop file readings of polled DUW nodes, add the polls, validate;
-4. store each slot once (first load wins), extend the dimensions;
-5. rank, colour and publish the report of the stored slots, and count every
-   stage in the run audit.
+4. store each new slot once (first load wins), extend the dimensions;
+5. rank, colour and publish the report of the new slots.
+
+Rejected files, missing files and the audit's counts are kept per slot; a run
+replaces those of the slots in its inputs.
 """
 
 from __future__ import annotations
@@ -39,8 +43,8 @@ LAG_MINUTES = 7
 
 def merged_readings(
     decoded_files: DataFrame, endpoints: DataFrame, captures: DataFrame, mo_snapshot: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """File readings after precedence plus console readings, and the paired polls.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """File readings after precedence plus console readings, the paired polls, and the polled DUW endpoints.
 
     Polls carry no landing time and are stamped with the end of their slot.
     """
@@ -55,30 +59,39 @@ def merged_readings(
         (F.col("slot") + F.make_dt_interval(secs=F.lit(SLOT_SECONDS))).alias("landed_at"),
     )
     merged = kept_files.select(*MERGED_COLUMNS).unionByName(poll_rows)
-    return merged, polls
+    return merged, polls, duw
+
+
+def _keep_by_slot(rows: DataFrame, path: str) -> None:
+    """Replace the slots of ``rows`` in a table kept by slot."""
+    keyed = rows.withColumn("slot_key", F.unix_seconds("slot"))
+    keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot_key").parquet(path)
 
 
 def temperature_report_job(spark: SparkSession, root: str, base: str) -> DataFrame:
-    """Run the whole job over the inputs of ``root`` with its stores under ``base``; returns the published report."""
+    """Run the whole job over the inputs of ``root`` with its stores under ``base``.
+
+    Returns the report of the slots that this run added.
+    """
     from heatgrid.plans.telemetry import SlotReport
 
     files = read_table(spark, root, "pm_files")
     listed = manifest.pm_file_manifest(read_table(spark, root, "dir_listing"))
     decoded = materialize(ingest_files(files, listed), "decoded")
-    P.pm_file_rejects(decoded).write.parquet(f"{base}/rejects")
-    manifest.missing_pm_files(files, listed).write.parquet(f"{base}/missing")
+    _keep_by_slot(P.pm_file_rejects(decoded), f"{base}/rejects")
+    _keep_by_slot(manifest.missing_pm_files(files, listed), f"{base}/missing")
 
     cache = VersionedTable(spark, f"{base}/endpoints", ENDPOINT_SCHEMA)
     discovered = C.endpoint_parse(read_table(spark, root, "mo_exports"))
     endpoints = cache.write(C.endpoint_cache_refresh(cache.current(), discovered))
-    merged, polls = merged_readings(
+    merged, polls, duw = merged_readings(
         decoded, endpoints, read_table(spark, root, "captures"), read_table(spark, root, "mo_snapshot")
     )
     merged = materialize(merged, "merged")
     valid = readings.reading_validate(merged, keep=("landed_at",))
     slots = SlotStore(spark, f"{base}/store")
-    slots.append(valid.where(F.col("status") == "ok").drop("status"))
-    stored = materialize(readings.valid_readings(slots.stored()), "stored")
+    added = slots.write(valid.where(F.col("status") == "ok").drop("status"))
+    stored = materialize(readings.valid_readings(slots.rows_of(added)), "stored")
 
     nodes = VersionedTable(spark, f"{base}/nodes", dimensions.NODE_SCHEMA)
     sites = VersionedTable(spark, f"{base}/sites", dimensions.SITE_SCHEMA)
@@ -98,8 +111,8 @@ def temperature_report_job(spark: SparkSession, root: str, base: str) -> DataFra
     if newest is not None:
         run_ts = newest + dt.timedelta(seconds=SLOT_SECONDS, minutes=LAG_MINUTES)
         sinks.publish_report(report, run_ts, [(f"{base}/published", sinks.LAYOUTS[0])])
-    duw = endpoints.where(F.col("du_type") == "DUW")
-    stage_counts(P.pm_readings(decoded), polls, duw, merged).write.parquet(f"{base}/audit")
+        slots.commit(added)
+    _keep_by_slot(stage_counts(P.pm_readings(decoded), polls, duw, merged), f"{base}/audit")
     return report.orderBy("slot", "g_f_temperature")
 
 

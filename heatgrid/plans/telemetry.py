@@ -9,6 +9,7 @@ cuts lineage and keeps lost executors from recomputing the whole chain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,6 @@ class SlotReport:
     spark: SparkSession
     valid: DataFrame
     regions: DataFrame
-    max_local_sites: int = coloring.DEFAULT_MAX_LOCAL_SITES
     known_nodes: DataFrame | None = None
     known_sites: DataFrame | None = None
 
@@ -70,8 +70,10 @@ class SlotReport:
             self._long = ranking.long_positions(self.site_max(), self.site_regions())
         return self._long
 
-    def positions(self) -> DataFrame:
-        return ranking.site_positions(self.long_positions())
+    def positions(self, orderings: Sequence[str]) -> DataFrame:
+        """Plain positions of the given orderings only."""
+        columns = [f"p_{name}" for name in orderings]
+        return ranking.site_positions(ranking.long_positions(self.site_max(), self.site_regions(), columns))
 
     def region_positions(self) -> DataFrame:
         return ranking.site_rank_in_region(self.long_positions())
@@ -87,7 +89,7 @@ class SlotReport:
     def colors(self) -> DataFrame:
         if not hasattr(self, "_colors"):
             sites = self.long_positions().select("slot", "enm", "bs").distinct()
-            self._colors = materialize(coloring.site_coloring(sites, self.adjacency(), self.max_local_sites), "colors")
+            self._colors = materialize(coloring.site_coloring(sites, self.adjacency()), "colors")
         return self._colors
 
     def report(self) -> DataFrame:
@@ -146,12 +148,12 @@ def site_max_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def site_rank_overall(spark: SparkSession, root: str) -> DataFrame:
     """Per slot, sites by hottest reading."""
-    return ranking.site_rank_overall(_chain(spark, root).positions())
+    return ranking.site_rank_overall(_chain(spark, root).positions(["overall"]))
 
 
 def site_rank_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Per slot, sites by BB level and by each kind's temperature."""
-    return ranking.site_rank_by_type(_chain(spark, root).positions())
+    return ranking.site_rank_by_type(_chain(spark, root).positions(ranking.ORDERING_NAMES[1:]))
 
 
 def site_rank_in_region(spark: SparkSession, root: str) -> DataFrame:
@@ -180,8 +182,8 @@ def site_coloring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temperature_report(spark: SparkSession, root: str) -> DataFrame:
-    """The slot report of all stored readings."""
-    return _chain(spark, root).report()
+    """The slot report of all stored readings, per slot in overall order."""
+    return _chain(spark, root).report().orderBy("slot", "g_f_temperature")
 
 
 def report_format(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,21 +30,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written state.
 
-    Read from ``spark.checkpoint.dir``.  Only a local session without the
-    setting gets a fresh folder of its own under the system temp folder.
+    Read from ``spark.checkpoint.dir``; a session without the setting uses a
+    folder in its warehouse, which driver and executors share as well.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        import tempfile
-
-        conf = tempfile.mkdtemp(prefix="heatgrid-")
-        spark.sparkContext.setCheckpointDir(conf)
-        spark.conf.set("spark.checkpoint.dir", conf)
-    return conf.rstrip("/")
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (conf or f"{spark.conf.get('spark.sql.warehouse.dir')}/stages").rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -55,11 +44,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/heatgrid/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for Python-side checks on local paths."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a path exists on the path's file system."""
     jvm = spark.sparkContext._jvm
@@ -68,4 +52,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["TABLES", "read_table", "table_path", "shared_dir", "run_dir", "path_exists", "local_path", "os"]
+__all__ = ["TABLES", "read_table", "table_path", "shared_dir", "run_dir", "path_exists"]

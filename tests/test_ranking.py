@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from heatgrid.operators import coloring
@@ -50,16 +53,24 @@ def test_coloring_laws(spark, small):
     assert colors.count() == chain.matrix().count()
 
 
-def test_round_based_coloring_equals_in_task_coloring(spark, small):
+def test_colors_equal_the_sequential_greedy_ones_in_any_blocks(spark, small, monkeypatch):
     chain = SlotReport.from_tables(spark, small)
     long_pos = chain.long_positions()
-    recent = long_pos.select("slot").distinct().orderBy(F.col("slot").desc()).limit(24)
+    recent = long_pos.select("slot").distinct().orderBy(F.col("slot").desc()).limit(6)
     long_pos = long_pos.join(recent, "slot", "left_semi")
     sites = long_pos.select("slot", "enm", "bs").distinct()
     edges = coloring.rank_adjacency(long_pos)
-    local = coloring.site_coloring(sites, edges)
-    rounds = coloring.site_coloring(sites, edges, max_local_sites=0)
-    assert local.exceptAll(rounds).isEmpty() and rounds.exceptAll(local).isEmpty()
+    near = defaultdict(set)
+    for r in edges.collect():
+        near[r.slot, r.enm, r.bs].add((r.slot, r.n_enm, r.n_bs))
+    want = {}
+    for site in sorted(map(tuple, sites.collect()), key=lambda s: (-len(near[s]), hashlib.md5(f"{s[1]}|{s[2]}".encode()).hexdigest())):
+        used = {want[n] for n in near[site] if n in want}
+        want[site] = min(set(range(1, 26)) - used)
+    for block in (10_000, 7):
+        monkeypatch.setattr(coloring, "BLOCK_SITES", block)
+        got = {(r.slot, r.enm, r.bs): r.color for r in coloring.site_coloring(sites, edges).collect()}
+        assert got == want
 
 
 def test_report_has_one_row_per_enriched_reading(spark, small):
