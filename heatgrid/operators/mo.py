@@ -129,3 +129,58 @@ def energy_readings(snapshot: DataFrame, minute: str) -> DataFrame:
     keyed = units.withColumn("meter_ldn", F.concat(ldn, F.lit(METER_SUFFIX)))
     out = keyed.join(meters, ["enm", "meter_ldn"], "left")
     return out.select("enm", "ne", F.lit(minute).alias("minute"), "product_name", "ldn", "power", "voltage")
+
+
+# Standing queries: which objects, and parts of the attribute names wanted.
+SLOT_PARTS = ("product", "serial")
+TILT_PARTS = ("availabilitystatus", "calibrationstatus", "electricalantennatilt", "operationalstate")
+UNIQUE_PARTS = ("uniqueid",)
+
+
+def collection_query(snapshot: DataFrame) -> DataFrame:
+    """Attributes that the standing queries select from each server's collection of nodes.
+
+    'slot' takes first slots of ERBS and RBS nodes, 'ret' antenna tilt units,
+    'unique' every object.  Attribute names match by part, whatever their case.
+    """
+    slot = (F.substring_index("ldn", ",", -1) == "Slot=1") & F.col("ne_type").isin("ERBS", "RBS")
+    chosen = {"slot": (slot, SLOT_PARTS), "ret": (F.col("mo_class") == ANTENNA_CLASS, TILT_PARTS), "unique": (F.lit(True), UNIQUE_PARTS)}
+    name = F.lower("attribute")
+    rows = snapshot.select("enm", "ne", "ne_type", "ldn", "mo_class", F.explode("attrs").alias("attribute", "value"))
+    queries = F.array(*[F.when(objects & name.rlike("|".join(parts)), F.lit(q)) for q, (objects, parts) in chosen.items()])
+    rows = rows.withColumn("query", F.explode(F.array_compact(queries)))
+    collection = F.concat(F.lit("All_"), F.col("enm")).alias("collection")
+    return rows.select(collection, "query", "enm", "ne", "ldn", "attribute", "value").distinct()
+
+
+PRODUCT = ["production_date", "product_number", "product_name", "product_revision"]
+
+
+def both_inventories(exported: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Hardware units of the export and of the tree: side, network_element, serial_number and product."""
+    unit = (F.col("mo_class") == DEFAULT_CLASS) & F.substring_index("ldn", ",", -1).rlike(UNIT_RDN_PATTERN)
+    rows = snapshot.where((unit | (F.col("mo_class") == "PlugInUnit")) & F.col("ne").rlike("^M[OSCR][0-9]{4}"))
+    tree = rows.select(F.lit("tree").alias("side"), F.col("ne").alias("network_element"), *[attr(a).alias(n) for n, a in UNIT_ATTRIBUTES.items()])
+    columns = ["side", "network_element", "serial_number", *PRODUCT]
+    return exported.withColumn("side", F.lit("export")).select(*columns).unionByName(tree.select(*columns))
+
+
+def _numbered() -> Column:
+    return F.coalesce(~F.col("serial_number").isin("", "ND"), F.lit(False))
+
+
+def unnumbered_units(units: DataFrame) -> DataFrame:
+    """Units without a serial number, by side."""
+    return units.where(~_numbered()).groupBy("side").agg(F.count(F.lit(1)).alias("units"))
+
+
+def reconciled(units: DataFrame) -> DataFrame:
+    """One row per node and serial number: which sides know it, and whether they agree on the product."""
+    product = F.struct(*PRODUCT)
+    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, product))).alias(side) for side in ("export", "tree")]
+    both = units.where(_numbered()).groupBy("network_element", "serial_number").agg(*sides)
+    in_export, in_tree = F.size("export") > 0, F.size("tree") > 0
+    status = F.when(~in_tree, "export_only").when(~in_export, "tree_only").when(F.col("export") == F.col("tree"), "same").otherwise("differs")
+    return both.select(
+        "network_element", "serial_number", in_export.alias("in_export"), in_tree.alias("in_tree"), status.alias("status")
+    )

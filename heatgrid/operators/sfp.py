@@ -18,16 +18,20 @@ def dump_node(product_name: Column, logical_name: Column, network: Column) -> Co
     return F.when(product_name.contains(RBS_MARK), logical_name).otherwise(network)
 
 
-def sfp_dump_attributes(dumps: DataFrame) -> DataFrame:
-    """Tagged rows of each dump: ne, line_no, tag ('V' vendor, 'T' temperature), value (fifth token)."""
+def sfp_dump_attributes(dumps: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tagged rows of each dump: ne, line_no, tag ('V' vendor, 'T' temperature), value (fifth token).
+
+    ``keep`` names further columns of the dump that its rows carry along.
+    """
     rows = dumps.select(
         dump_node(F.col("product_name"), F.col("logical_name"), F.col("network")).alias("ne"),
         F.posexplode(F.split(F.col("text"), "\n", -1)).alias("pos", "line"),
+        *keep,
     )
     tag = F.when(F.col("line").contains(VENDOR_ROW), "V").when(F.col("line").contains(TEMPERATURE_ROW), "T")
     tokens = F.split(strip_ws(F.col("line")), "\\s+", -1)
     return rows.where(tag.isNotNull()).select(
-        "ne", (F.col("pos") + 1).cast("int").alias("line_no"), tag.alias("tag"), F.get(tokens, 4).alias("value")
+        "ne", (F.col("pos") + 1).cast("int").alias("line_no"), tag.alias("tag"), F.get(tokens, 4).alias("value"), *keep
     )
 
 
