@@ -7,12 +7,15 @@ import re
 from struct import pack
 
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words whose ids a task keeps; beyond it the store starts afresh.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 
-#: Letters followed by a character that surely starts another token.
-LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?\n])")
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[.,;:!?#$%&*|]*"
+#: Letters and marks, with one line break and more of them at most: each part is split off by any tokenizer of words.
+PARTS = re.compile(f"({_LETTERS})({_MARKS})(?:\\n({_LETTERS})({_MARKS}))?")
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -30,24 +33,39 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # A word of letters only needs neither normalizing, but for its case, nor splitting.
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = Lowercase() if '"Lowercase"' in definition else None
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [pack(f"<{len(x)}I", *x.ids) for x in found]
 
+    def _stems(self, store: dict[str, bytes], words: set[str], space: str) -> None:
+        new = [w for w in words if w not in store]
+        store.update(zip(new, self._ids([space + w for w in new], self.letters)))
+
     def _learn(self, store: dict[str, bytes], words: set[str], space: str) -> None:
-        """Add the ids of new words to a store; what follows a word's letters is encoded apart."""
+        """Add the ids of new words to a store, part by part where a word has separate parts."""
         if len(store) > KEPT_WORDS:
             store.clear()
-        new = {w for w in words if w not in store}
-        heads = {w: m.end() for w in new if (m := LETTERS.match(w))}
-        plain = list((new - heads.keys()) | {s for w, e in heads.items() if (s := w[:e]) not in store})
-        store.update(zip(plain, self._ids([space + w for w in plain])))
-        tails = list({w[e:] for w, e in heads.items()})
-        known = dict(zip(tails, self._ids(tails)))
-        store.update({w: store[w[:e]] + known[w[e:]] for w, e in heads.items()})
+        new = [w for w in words if w not in store]
+        parts = {w: m.groups("") for w in new if (m := PARTS.fullmatch(w))}
+        rest = [w for w in new if w not in parts]
+        store.update(zip(rest, self._ids([space + w for w in rest])))
+        self._stems(store, {p[0] for p in parts.values()}, space if self.keeps_space else "")
+        self._stems(self.first, {p[2] for p in parts.values()}, "")
+        marks = {m for _, a, stem, b in parts.values() for m in (a + "\n" * bool(stem), b)}
+        marks = [m for m in marks if m not in self.marks]
+        self.marks.update(zip(marks, self._ids(marks)))
+        for w, (stem, a, second, b) in parts.items():
+            if w != stem:
+                store[w] = store[stem] + self.marks[a + "\n" * bool(second)] + self.first[second] + self.marks[b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -56,9 +74,13 @@ class WordEncoder:
         for i in whole:
             words[i] = [""]
         self._learn(self.first, {w[0] for w in words}, "")
-        self._learn(self.later, set().union(*(w[1:] for w in words)), " ")
-        known, first = self.later.__getitem__, self.first
-        out = [first[w[0]] + b"".join(map(known, w[1:])) for w in words]
+        first = [self.first[w.pop(0)] for w in words]
+        found = [list(map(self.later.get, w)) for w in words]
+        gaps = [(ids, i, w[i]) for w, ids in zip(words, found) if None in ids for i, x in enumerate(ids) if x is None]
+        self._learn(self.later, {word for _, _, word in gaps}, " ")
+        for ids, i, word in gaps:
+            ids[i] = self.later[word]
+        out = [head + b"".join(ids) for head, ids in zip(first, found)]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
         return out
