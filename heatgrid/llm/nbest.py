@@ -17,8 +17,10 @@ from sentencepiece import SentencePieceProcessor
 #: Words whose segmentations a task keeps.
 KEPT_WORDS = 300_000
 SPACE = "▁"
-#: A run of spaces with the characters up to the next space or line break, which no piece reaches over.
-WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: Marks that no piece holds behind a letter.
+MARKS = ".,;:!?#$%&*|"
+#: Spaces with the characters up to the next space, line break or mark behind a letter, which no piece reaches over.
+WORD = re.compile(f"{SPACE}*[^\\W\\d_]+(?=[{MARKS}])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 Path = tuple[float, bytes]
 

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from heatgrid.llm.nbest import SPACE, Segmenter, best_segmentations
+from heatgrid.llm.nbest import MARKS, SPACE, Segmenter, best_segmentations
 
 
 def path() -> str:
@@ -33,7 +33,7 @@ def every(search: Segmenter, text: str) -> list[float]:
 def test_equals_listing_all(monkeypatch):
     with open(path(), "rb") as file:
         search = Segmenter(file.read(), 6)
-    for text in ["the", "a b", "night is", "zz\nq", "ü௵x", " two  gaps", "abcab"]:
+    for text in ["the", "a b", "night is", "zz\nq", "ü௵x", " two  gaps", "abcab", "a.b, c"]:
         got = search.text(text)
         normal = search.processor.normalize(text).replace(" ", SPACE)
         assert np.allclose([s for s, _ in got], every(search, normal)[: len(got)])
@@ -45,7 +45,8 @@ def test_equals_listing_all(monkeypatch):
 def test_no_piece_reaches_over_a_word():
     with open(path(), "rb") as file:
         search = Segmenter(file.read(), 1)
-    assert not [p for p in search.pieces if SPACE in p.lstrip(SPACE)]
+    assert not [p for p in search.pieces if SPACE in p.lstrip(SPACE) or "\n" in p]
+    assert not [p for p in search.pieces if any(a.isalpha() and b in MARKS for a, b in zip(p, p[1:]))]
 
 
 def test_rows(spark):
