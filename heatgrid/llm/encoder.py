@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Lowercase
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 #: Words whose ids a task keeps; beyond it the store starts afresh.
 KEPT_WORDS = 1_500_000
+#: New words that are encoded together.
+LINES = 100
 
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[.,;:!?#$%&*|]*"
 #: Letters and marks, with one line break and more of them at most: each part is split off by any tokenizer of words.
@@ -36,21 +42,27 @@ class WordEncoder:
         # A word of letters only needs neither normalizing, but for its case, nor splitting.
         self.letters = Tokenizer.from_str(definition)
         self.letters.normalizer = Lowercase() if '"Lowercase"' in definition else None
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = Sequence([Split("\n", "removed"), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack(f"<{len(x)}I", *x.ids) for x in found]
 
     def _stems(self, store: dict[str, bytes], words: set[str], space: str) -> None:
-        new = [w for w in words if w not in store]
-        store.update(zip(new, self._ids([space + w for w in new], self.letters)))
-
-    def _learn(self, store: dict[str, bytes], words: set[str], space: str) -> None:
+        """Add the ids of new words of letters only, many of them encoded as the lines of one text."""
+        new = [w for w in words if w and w not in store]
+        lots = [new[i : i + LINES] for i in range(0, len(new), LINES)]
+        texts = ["\n".join([space + w for w in lot]) for lot in lots]
+        for lot, found in zip(lots, self.letters.encode_batch(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * np.cumsum(np.bincount(found.word_ids))).tolist()
+            store.update(zip(lot, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+
+    def _learn(self, store: dict[str, bytes], words: Iterable[str], space: str) -> None:
         """Add the ids of new words to a store, part by part where a word has separate parts."""
         if len(store) > KEPT_WORDS:
             store.clear()
@@ -65,25 +77,39 @@ class WordEncoder:
         self.marks.update(zip(marks, self._ids(marks)))
         for w, (stem, a, second, b) in parts.items():
             if w != stem:
-                store[w] = store[stem] + self.marks[a + "\n" * bool(second)] + self.first[second] + self.marks[b]
+                store[w] = store[stem] + self.marks[a + "\n" * bool(second)] + self.first.get(second, b"") + self.marks[b]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit numbers.
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        Words are looked up once for all texts, and the ids then put together by the words' numbers.
+        """
         whole = [i for i, t in enumerate(texts) if "  " in t or t.endswith(" ") and t[-2:-1].isspace()]
-        words = [t.split(" ") for t in texts]
+        cut = list(texts)
         for i in whole:
-            words[i] = [""]
-        self._learn(self.first, {w[0] for w in words}, "")
-        first = [self.first[w.pop(0)] for w in words]
-        found = [list(map(self.later.get, w)) for w in words]
-        gaps = [(ids, i, w[i]) for w, ids in zip(words, found) if None in ids for i, x in enumerate(ids) if x is None]
-        self._learn(self.later, {word for _, _, word in gaps}, " ")
-        for ids, i, word in gaps:
-            ids[i] = self.later[word]
-        out = [head + b"".join(ids) for head, ids in zip(first, found)]
+            cut[i] = ""
+        split = pc.split_pattern(pa.array(cut, pa.large_string()), " ")
+        begins = split.offsets.to_numpy()[:-1]
+        later = np.ones(len(split.values), bool)
+        later[begins] = False
+        coded = split.values.filter(pa.array(later)).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        first = split.values.take(pa.array(begins)).to_pylist()
+        self._learn(self.first, set(first), "")
+        self._learn(self.later, words, " ")
+        known = [self.first[w] for w in first] + [self.later[w] for w in words]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
-            out[i] = ids
-        return out
+            known[i] = ids
+
+        number = np.empty(len(later), np.int64)
+        number[begins] = np.arange(len(texts))
+        number[later] = coded.indices.to_numpy() + len(texts)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        count = sizes[number]
+        ends = np.cumsum(count)
+        shift = (np.cumsum(sizes) - sizes)[number] - (ends - count)
+        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(shift, count) + np.arange(count.sum())]
+        return np.split(ids, (ends - count)[begins[1:]])
 
 
 def read_definition(path: str) -> str:

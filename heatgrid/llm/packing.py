@@ -34,7 +34,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
                 part = batch.slice(at, TEXTS)
                 rows = []
                 for i, ids in enumerate(words.encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids += END
+                    ids = ids.tobytes() + END
                     for k, start in enumerate(range(0, len(ids), 4 * size)):
                         cut = ids[start : start + 4 * size]
                         rows.append((i, k, start // 4, len(cut) // 4, zlib.crc32(cut)))

@@ -106,8 +106,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str) -> None:
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for doc_id, ids in zip(part.column(0).to_pylist(), words.encode(texts)):
                     doc_ids.append(doc_id)
-                    parts.append(ids + bytes(4))
-                    size += len(ids) // 4 + 1
+                    parts.append(ids.tobytes() + bytes(4))
+                    size += len(ids) + 1
                     if size >= SHARD_TOKENS:
                         yield shard(number, doc_ids, parts)
                         number, size, doc_ids, parts = number + 1, 0, [], []
