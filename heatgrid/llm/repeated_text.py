@@ -12,12 +12,17 @@ than a cover by residues.
 2. The suffixes that share a seed but differ later form a bucket.  One bucket
    at a time is sorted, with one entry per distinct text, and the common
    lengths of neighbours tell which strings recur.
+3. A crowded bucket is first divided by the text around the seed.  Strings that
+   start within a narrow range of distances before the sample have most of
+   their text in common, so only suffixes that agree on it need to meet.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +37,10 @@ from heatgrid.operators.positions import materialize
 SEED_BYTES = 64
 #: Bytes of text hashed at a time; longer texts are cut with an overlap of one window.
 BLOCK = 1 << 20
-#: Distinct texts that a bucket holds before it is dealt out by distance.
+#: Distinct texts that are sorted together at most.
 BUCKET = 20_000
+#: Rows that a task returns at a time.
+ROWS = 10_000
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least value of every window of ``width`` neighbours."""
@@ -177,50 +184,121 @@ def recurring(before: list[bytes], after: list[bytes], length: int, low: int, hi
     return found
 
 
-def _bucket_ranges(buckets: DataFrame, length: int) -> DataFrame:
-    """(seed, ring, near, far): distances of recurring strings for each distinct text of each bucket."""
+_GROUP = ["seed", "low", "high", "core"]
+_MEMBER = "seed long, low int, high int, core long, ring long, lead int, text binary"
+
+
+def _group_ranges(members: DataFrame, length: int) -> DataFrame:
+    """(seed, ring, near, far): distances of recurring strings for each distinct text of each group."""
+    types = {"seed": pa.int64(), "ring": pa.int64(), "near": pa.int32(), "far": pa.int32()}
+
+    def batch_of(rows: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], list(types))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple[int, int, int, int]] = []
-            for i in range(batch.num_rows):
-                seed, low, high = (batch.column(k)[i].as_py() for k in range(3))
-                members = {x["ring"]: x for x in batch.column(3)[i].as_py()}
-                rings = sorted(members)
-                before = [members[r]["text"][: members[r]["lead"]][::-1] for r in rings]
-                after = [members[r]["text"][members[r]["lead"] :] for r in rings]
-                for ring, ranges in zip(rings, recurring(before, after, length, low, high)):
-                    out += [(seed, ring, near, far) for near, far in ranges]
-            columns = zip(*out) if out else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                ["seed", "ring", "near", "far"],
-            )
-
-    return buckets.select("seed", "low", "high", "members").mapInArrow(run, "seed long, ring long, near int, far int")
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        out: list[tuple[int, int, int, int]] = []
+        for (seed, low, high, _), group in groupby(rows, key=lambda row: row[:4]):
+            texts = {ring: (text[:lead][::-1], text[lead:]) for *_, ring, lead, text in group}
+            before, after = (list(side) for side in zip(*texts.values()))
+            for ring, ranges in zip(texts, recurring(before, after, length, low, high)):
+                out += [(seed, ring, near, far) for near, far in ranges]
+            if len(out) >= ROWS:
+                yield batch_of(out)
+                out = []
+        if out:
+            yield batch_of(out)
+
+    columns = [c.split()[0] for c in _MEMBER.split(", ")]
+    together = members.select(*columns).repartition(*_GROUP).sortWithinPartitions(*_GROUP)
+    return together.mapInArrow(run, "seed long, ring long, near int, far int")
 
 
 def _member_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The text around each wanted suffix, cut out of the document that holds it."""
+    """The text around each wanted suffix, cut out of the document that holds it; a seed's suffixes are one group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).cast(pa.binary())
-            seeds, rings, parts, leads, cuts = [], [], [], [], []
+            seeds, rings, leads, cuts = [], [], [], []
             for i, places in enumerate(batch.column(1).to_pylist()):
                 text = texts[i].as_py()
                 for p in places:
                     seeds.append(p["seed"])
                     rings.append(p["ring"])
-                    parts.append(p["parts"])
                     leads.append(p["at"] - p["first"])
                     cuts.append(text[p["first"] : p["last"] + length])
-            arrays = [pa.array(seeds, pa.int64()), pa.array(rings, pa.int64()), pa.array(parts, pa.int32()), pa.array(leads, pa.int32()), pa.array(cuts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["seed", "ring", "parts", "lead", "text"])
+            arrays = [pa.array(seeds, pa.int64()), pa.array(rings, pa.int64()), pa.array(leads, pa.int32()), pa.array(cuts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["seed", "ring", "lead", "text"])
 
-    places = wanted.groupBy("doc_id", "body").agg(F.collect_list(F.struct("seed", "ring", "parts", "at", "first", "last")).alias("places"))
+    places = wanted.groupBy("doc_id", "body").agg(F.collect_list(F.struct("seed", "ring", "at", "first", "last")).alias("places"))
     same = docs.doc_id.eqNullSafe(places.doc_id) & (docs.body == places.body)
-    return docs.join(places, same).select("text", "places").mapInArrow(run, "seed long, ring long, parts int, lead int, text binary")
+    texts = docs.join(places, same).select("text", "places").mapInArrow(run, "seed long, ring long, lead int, text binary")
+    high = F.lit(length - SEED_BYTES + 1)
+    return texts.select("seed", F.lit(0).alias("low"), high.alias("high"), F.lit(0).cast("long").alias("core"), "ring", "lead", "text")
+
+
+def halves(lead: int, text: bytes, length: int, low: int, high: int) -> Iterator[tuple[int, int, bytes, int, bytes]]:
+    """A suffix's text for either half of the distances from ``low`` up to ``high`` (excluded).
+
+    Gives the half's two ends, the core that all strings starting at its
+    distances cover, and lead and text cut to the suffix's own strings there.
+    A half in which the suffix has no string is left out.
+    """
+    middle = (low + high) // 2
+    for a, b in ((low, middle), (middle, high)):
+        near, far = max(lead + length - len(text), a), min(lead, b - 1)
+        if near <= far:
+            yield a, b, text[lead - a : lead + length - b + 1], far, text[lead - far : lead - near + length]
+
+
+def _halved(members: DataFrame, length: int) -> DataFrame:
+    """Members dealt to groups of half the distances and equal core; ``extent`` is the hash of the text that is left."""
+    names = [c.split()[0] for c in _MEMBER.split(", ")] + ["extent"]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
+
+    def signed(text: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (seed, a, b, signed(core), ring, far, cut, signed(cut))
+                for seed, low, high, ring, lead, text in zip(*(column.to_pylist() for column in batch.columns))
+                for a, b, core, far, cut in halves(lead, text, length, low, high)
+            ]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    return members.select("seed", "low", "high", "ring", "lead", "text").mapInArrow(run, _MEMBER + ", extent long")
+
+
+def divided(members: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Crowded groups divided until none has more than ``BUCKET`` distinct texts.
+
+    Each step halves the distances and regroups by the core.  Suffixes with the
+    same text in a half recur there as a whole, and one of them stays to be
+    compared with the others.  At a single distance the core is the whole
+    string, so every group ends.  Returns the groups, as members, and the
+    ranges (seed, ring, near, far) found on the way.
+    """
+    groups, found = [], []
+    while True:
+        halved = materialize(_halved(members, length), "halved")
+        texts = materialize(halved.groupBy(*_GROUP, "extent").agg(F.count(F.lit(1)).alias("n"), F.min("ring").alias("ring")), "extents")
+        own = halved.select(*_GROUP, "extent", "ring", (F.col("lead") + length - F.length("text")).alias("near"), F.col("lead").alias("far"))
+        found.append(own.join(texts.where("n > 1").select(*_GROUP, "extent"), [*_GROUP, "extent"]).select("seed", "ring", "near", "far"))
+        sizes = materialize(texts.groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "groups")
+
+        def members_of(chosen: DataFrame) -> DataFrame:
+            kept = texts.join(chosen.select(*_GROUP), _GROUP).select(*_GROUP, "ring")
+            return halved.join(kept, [*_GROUP, "ring"])
+
+        groups.append(members_of(sizes.where(F.col("texts") <= BUCKET)).drop("extent"))
+        crowded = sizes.where(F.col("texts") > BUCKET)
+        if crowded.isEmpty():
+            return groups, found
+        members = members_of(crowded)
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -234,18 +312,18 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         ),
         "rings",
     )
-    buckets = rings.groupBy("seed").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    parts = F.least(F.ceil(F.col("texts") / BUCKET), F.lit(length)).cast("int").alias("parts")
-    wanted = rings.join(buckets, "seed").select("seed", "ring", parts, "place.*")
-    part_size = F.ceil(F.lit(length) / F.col("parts")).cast("int")
-    members = (
-        _member_texts(docs, wanted, length)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .groupBy("seed", "parts", "part")
-        .agg(F.collect_list(F.struct("ring", "lead", "text")).alias("members"))
-        .select("seed", (F.col("part") * part_size).alias("low"), F.least((F.col("part") + 1) * part_size, F.lit(length)).alias("high"), "members")
-    )
-    ranges = _bucket_ranges(members, length).groupBy("seed", "ring").agg(F.collect_list(F.struct("near", "far")).alias("ranges"))
+    buckets = materialize(rings.groupBy("seed").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "buckets")
+
+    def members_of(chosen: DataFrame) -> DataFrame:
+        return _member_texts(docs, rings.join(chosen.select("seed"), "seed").select("seed", "ring", "place.*"), length)
+
+    members, found = members_of(buckets.where(F.col("texts") <= BUCKET)), []
+    crowded = buckets.where(F.col("texts") > BUCKET)
+    if not crowded.isEmpty():
+        groups, found = divided(members_of(crowded), length)
+        members = reduce(DataFrame.unionByName, groups, members)
+    ranges = reduce(DataFrame.unionByName, found, _group_ranges(members, length))
+    ranges = ranges.groupBy("seed", "ring").agg(F.collect_list(F.struct("near", "far")).alias("ranges"))
     whole = rings.where("n > 1").select("seed", "ring", F.lit(None).cast("array<struct<near:int,far:int>>").alias("ranges"))
     partly = ranges.join(whole, ["seed", "ring"], "left_anti")
     every = F.array(F.struct((F.col("at") - F.col("last")).alias("near"), (F.col("at") - F.col("first")).alias("far")))
