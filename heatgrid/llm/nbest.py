@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+#: Texts whose rows a task returns at a time.
+TEXTS = 500
 #: Words whose segmentations a task keeps.
 KEPT_WORDS = 300_000
 SPACE = "▁"
@@ -135,7 +137,7 @@ def best_segmentations(docs: DataFrame, model_path: str, n: int = 3, with_ids: b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = segmenter(model, n)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
             rows = []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 best = search.text(text or "")
@@ -148,7 +150,8 @@ def best_segmentations(docs: DataFrame, model_path: str, n: int = 3, with_ids: b
             ]
             names = ["doc_id", "choice", "score", "n_pieces", "ids_crc32", "exact"]
             if with_ids:
-                arrays.append(pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in ids], pa.list_(pa.int32())))
+                ends = np.cumsum([0, *size], dtype=np.int32)
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names)
 

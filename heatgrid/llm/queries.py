@@ -52,7 +52,7 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """The three best segmentations of every document."""
-    return best_segmentations(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), with_ids=False)
+    return best_segmentations(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

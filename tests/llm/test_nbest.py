@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
 
 from heatgrid.llm.nbest import MARKS, SPACE, Segmenter, best_segmentations
+from heatgrid.llm.queries import document_segmentations
 
 
 def path() -> str:
@@ -55,3 +57,10 @@ def test_rows(spark):
     assert {(r.doc_id, r.choice) for r in got if r.doc_id} == {(1, 0), (2, 0), (3, 0), (3, 1), (3, 2)}
     assert all(r.exact and len(r.ids) == r.n_pieces for r in got)
     assert best_segmentations(docs.limit(0), path()).count() == 0
+
+
+def test_documents_come_with_their_ids(spark, small):
+    path()
+    got = document_segmentations(spark, small).limit(50).collect()
+    assert got
+    assert all(len(r.ids) == r.n_pieces and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in got)
