@@ -6,6 +6,7 @@ import heapq
 import re
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 from struct import pack
 
 import numpy as np
@@ -18,11 +19,15 @@ from sentencepiece import SentencePieceProcessor
 TEXTS = 500
 #: Words whose segmentations a task keeps.
 KEPT_WORDS = 300_000
+#: Characters of these words, so that very long ones don't fill the memory.
+KEPT_CHARACTERS = 5_000_000
 SPACE = "▁"
 #: Marks that no piece holds behind a letter.
 MARKS = ".,;:!?#$%&*|"
 #: Spaces with the characters up to the next space, line break or mark behind a letter, which no piece reaches over.
 WORD = re.compile(f"{SPACE}*[^\\W\\d_]+(?=[{MARKS}])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: Score of a string that only ends pieces.
+NO_PIECE = float("-inf")
 
 Path = tuple[float, bytes]
 
@@ -32,11 +37,11 @@ _segmenters: dict[tuple[int, int], Segmenter] = {}
 class Segmenter:
     """N-best segmentation over the lattice of pieces.
 
-    A forward pass finds the best score up to every place of a word.  Those
-    scores are the exact cost of what a backward search still has to cover, so
-    A* gives complete segmentations in order of score and opens nothing else.
-    Characters without a piece are written as byte pieces, at a score below
-    that of any piece.
+    A forward pass finds the best way up to every place of a word.  Any other
+    segmentation leaves that way at some places, each at a known loss, so
+    the search follows departures in order of loss and writes ids only for the
+    segmentations it returns.  Characters without a piece are written as byte
+    pieces, at a score below that of any piece.
     """
 
     def __init__(self, model: bytes, n: int):
@@ -44,47 +49,73 @@ class Segmenter:
         p = self.processor
         normal = [i for i in range(p.get_piece_size()) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))]
         self.pieces = {p.id_to_piece(i): (p.get_score(i), i) for i in normal}
-        self.ends = {piece[k:] for piece in self.pieces for k in range(len(piece))}
         self.fallback = min(score for score, _ in self.pieces.values()) - 10
+        # Ends of pieces are listed too: where a string is none, no longer one is a piece.
+        ends = {piece[k:] for piece in self.pieces for k in range(len(piece))}
+        self.scores = {e: self.pieces[e][0] if e in self.pieces else self.fallback if len(e) == 1 else NO_PIECE for e in ends}
         self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.words: dict[str, tuple[float, bytes, float, list[Path]]] = {}
+        self.kept = 0
 
     def word(self, text: str) -> list[Path]:
         """The best segmentations of a word, best first, as score and little-endian 32-bit ids."""
-        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
-        ahead, pieces, ends = [0.0], self.pieces, self.ends
+        scores, fallback = self.scores, self.fallback
+        ahead, back = [0.0], [0]
         for end in range(1, len(text) + 1):
-            own, start = [], end - 1
-            while start >= 0 and (part := text[start:end]) in ends:
-                if part in pieces:
-                    score, piece = pieces[part]
-                    own.append((start, score, (piece,)))
+            start = at = end - 1
+            best = ahead[at] + scores.get(text[at], fallback)
+            while start and (score := scores.get(text[start - 1 : end])) is not None:
                 start -= 1
-            if text[end - 1] not in pieces:
-                ids = tuple(self.bytes[b] for b in text[end - 1].encode("utf-8", "surrogatepass"))
-                own.append((end - 1, self.fallback, ids))
-            arcs.append(own)
-            ahead.append(max([ahead[start] + score for start, score, _ in own]))
+                if (total := ahead[start] + score) >= best:
+                    best, at = total, start
+            ahead.append(best)
+            back.append(at)
+
         out: list[Path] = []
-        queue: list[tuple[float, int, tuple[int, ...], float]] = [(-ahead[-1], len(text), (), 0.0)]
-        while queue and len(out) < self.n:
-            total, at, ids, behind = heapq.heappop(queue)
-            if not at:
-                out.append((-total, pack(f"<{len(ids)}I", *ids)))
-                continue
-            for start, score, own in arcs[at]:
-                heapq.heappush(queue, (-(ahead[start] + score + behind), start, own + ids, score + behind))
+        # Loss, start and end of the last piece off the best way, and all such pieces as start by end.
+        queue: list[tuple[float, int, int, dict[int, int]]] = [(0.0, len(text), 0, {})]
+        while len(out) < self.n and queue:
+            lost, end, _, left = queue.pop(0)
+            out.append((ahead[-1] - lost, self._ids(text, back, left)))
+            more = []
+            while end:
+                start, own, score = end - 1, lost + ahead[end], scores.get(text[end - 1], fallback)
+                while score is not None:
+                    if start != back[end] and score > NO_PIECE:
+                        more.append((own - ahead[start] - score, start, end))
+                    if not start:
+                        break
+                    start -= 1
+                    score = scores.get(text[start:end])
+                end = back[end]
+            more.sort()
+            queue += [(loss, start, end, {**left, end: start}) for loss, start, end in more[: self.n - len(out)]]
+            queue.sort(key=itemgetter(0, 1))
         return out
 
+    def _ids(self, text: str, back: list[int], left: dict[int, int]) -> bytes:
+        """Ids along the best way, but for the pieces (start by end) in ``left``."""
+        ids, end = [], len(text)
+        while end:
+            start = left.get(end, back[end])
+            if (part := text[start:end]) in self.pieces:
+                ids.append(self.pieces[part][1])
+            else:
+                ids += [self.bytes[b] for b in reversed(part.encode("utf-8", "surrogatepass"))]
+            end = start
+        return pack(f"<{len(ids)}I", *reversed(ids))
+
     def text(self, text: str) -> list[Path]:
         """The best segmentations of a whole text, best first."""
-        if len(self.words) > KEPT_WORDS:
+        if len(self.words) > KEPT_WORDS or self.kept > KEPT_CHARACTERS:
             self.words.clear()
+            self.kept = 0
         words = WORD.findall(self.processor.normalize(text).replace(" ", SPACE))
         known = self.words
         for w in words:
             if w not in known:
                 paths = self.word(w)
+                self.kept += len(w)
                 known[w] = *paths[0], paths[0][0] - paths[1][0] if len(paths) > 1 else np.inf, paths
         found = [known[w] for w in words]
         base = [f[1] for f in found]

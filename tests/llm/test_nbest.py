@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -64,3 +66,18 @@ def test_documents_come_with_their_ids(spark, small):
     got = document_segmentations(spark, small).limit(50).collect()
     assert got
     assert all(len(r.ids) == r.n_pieces and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in got)
+
+
+def test_memory_grows_with_the_length_of_a_word():
+    with open(path(), "rb") as file:
+        search = Segmenter(file.read(), 3)
+    rng = random.Random(4)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOP", k=12_000))
+    tracemalloc.start()
+    try:
+        found = search.word(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len({ids for _, ids in found}) == 3
+    assert peak < 500 * len(text)
