@@ -141,6 +141,10 @@ class Segmenter:
                 base[i] = lists[i][0][1]
         return out
 
+    def choices(self, text: str) -> list[tuple[int, float, int, int, bool, bytes]]:
+        """Number, score, pieces, checksum, whether decoding gives the text back, and ids of the best segmentations."""
+        return [(k, score, len(ids) // 4, zlib.crc32(ids), self.decode(ids) == text, ids) for k, (score, ids) in enumerate(self.text(text))]
+
     def decode(self, ids: bytes) -> str:
         """The text of a segmentation."""
         return self.processor.decode(np.frombuffer(ids, "<u4").tolist())
@@ -160,8 +164,9 @@ def best_segmentations(docs: DataFrame, model_path: str, n: int = 3, with_ids: b
 
     Returns doc_id, choice (0 is the best), score (sum of the pieces' scores),
     n_pieces, ids_crc32 (ids as little-endian unsigned 32-bit numbers), exact
-    (decoding the best one gives the text back) and, if asked for, ids.  A text with fewer
-    segmentations has fewer rows; null and empty text have one without pieces.
+    (decoding this segmentation gives the text back) and, if asked for, ids.  A
+    text with fewer segmentations has fewer rows; null and empty text have one
+    without pieces.
     """
     with open(model_path, "rb") as file:
         model = file.read()
@@ -169,11 +174,7 @@ def best_segmentations(docs: DataFrame, model_path: str, n: int = 3, with_ids: b
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = segmenter(model, n)
         for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
-            rows = []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                best = search.text(text or "")
-                exact = search.decode(best[0][1]) == (text or "")
-                rows += [(i, k, score, len(ids) // 4, zlib.crc32(ids), exact, ids) for k, (score, ids) in enumerate(best)]
+            rows = [(i, *choice) for i, text in enumerate(batch.column(1).to_pylist()) for choice in search.choices(text or "")]
             row, choice, score, size, crc, exact, ids = zip(*rows) if rows else [()] * 7
             arrays = [
                 batch.column(0).take(pa.array(row, pa.int64())), pa.array(choice, pa.int32()), pa.array(score, pa.float64()),

@@ -81,3 +81,12 @@ def test_memory_grows_with_the_length_of_a_word():
         tracemalloc.stop()
     assert len({ids for _, ids in found}) == 3
     assert peak < 500 * len(text)
+
+
+def test_every_segmentation_is_decoded(monkeypatch):
+    with open(path(), "rb") as file:
+        search = Segmenter(file.read(), 3)
+    second = search.text("plain words")[1][1]
+    decode = search.decode
+    monkeypatch.setattr(search, "decode", lambda ids: "other" if ids == second else decode(ids))
+    assert [exact for *_, exact, _ in search.choices("plain words")] == [True, False, True]
