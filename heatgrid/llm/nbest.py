@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from operator import itemgetter
 from struct import pack
 
@@ -22,15 +22,30 @@ KEPT_WORDS = 300_000
 #: Characters of these words, so that very long ones don't fill the memory.
 KEPT_CHARACTERS = 5_000_000
 SPACE = "▁"
-#: Marks that no piece holds behind a letter.
-MARKS = ".,;:!?#$%&*|"
-#: Spaces with the characters up to the next space, line break or mark behind a letter, which no piece reaches over.
-WORD = re.compile(f"{SPACE}*[^\\W\\d_]+(?=[{MARKS}])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Score of a string that only ends pieces.
 NO_PIECE = float("-inf")
+LETTER = r"[^\W\d_]"
 
 Path = tuple[float, bytes]
 
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Words that can be segmented one by one, as none of the pieces reaches over their ends.
+
+    A word ends before a space, at a line break, and between a letter and a
+    mark, each only if no piece goes on there.
+    """
+    pairs = {pair for p in pieces for pair in zip(p, p[1:])}
+    joined = {b for a, b in pairs if a.isalpha()}
+    marks = {c for p in pieces for c in p if not re.match(r"\w", c)} - joined - {SPACE, "\n"}
+    stops = SPACE * all(b != SPACE or a == SPACE for a, b in pairs) + "\n" * all("\n" not in pair for pair in pairs)
+    # Signs such as a raised 2 are matched as letters, but pieces may hold a mark behind them.
+    signs = {a for a, b in pairs if b in marks and re.match(LETTER, a)}
+    behind = f"(?<![{re.escape(''.join(sorted(signs)))}])" if signs else ""
+    before_mark = [f"{SPACE}*{LETTER}+{behind}(?=[{re.escape(''.join(sorted(marks)))}])"] if marks else []
+    return re.compile("|".join([*before_mark, f"{SPACE}*[^{stops}]+" if stops else "(?s:.+)", f"{SPACE}+", "\n"]))
+
+
 _segmenters: dict[tuple[int, int], Segmenter] = {}
 
 
@@ -49,6 +64,7 @@ class Segmenter:
         p = self.processor
         normal = [i for i in range(p.get_piece_size()) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))]
         self.pieces = {p.id_to_piece(i): (p.get_score(i), i) for i in normal}
+        self.cut = word_pattern(self.pieces)
         self.fallback = min(score for score, _ in self.pieces.values()) - 10
         # Ends of pieces are listed too: where a string is none, no longer one is a piece.
         ends = {piece[k:] for piece in self.pieces for k in range(len(piece))}
@@ -110,7 +126,7 @@ class Segmenter:
         if len(self.words) > KEPT_WORDS or self.kept > KEPT_CHARACTERS:
             self.words.clear()
             self.kept = 0
-        words = WORD.findall(self.processor.normalize(text).replace(" ", SPACE))
+        words = self.cut.findall(self.processor.normalize(text).replace(" ", SPACE))
         known = self.words
         for w in words:
             if w not in known:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import random
 import tracemalloc
@@ -9,8 +10,9 @@ import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceTrainer
 
-from heatgrid.llm.nbest import MARKS, SPACE, Segmenter, best_segmentations
+from heatgrid.llm.nbest import SPACE, Segmenter, best_segmentations
 from heatgrid.llm.queries import document_segmentations
 
 
@@ -37,7 +39,7 @@ def every(search: Segmenter, text: str) -> list[float]:
 def test_equals_listing_all(monkeypatch):
     with open(path(), "rb") as file:
         search = Segmenter(file.read(), 6)
-    for text in ["the", "a b", "night is", "zz\nq", "ü௵x", " two  gaps", "abcab", "a.b, c"]:
+    for text in ["the", "a b", "night is", "zz\nq", "ü௵x", " two  gaps", "abcab", "a.b, c", "m².x"]:
         got = search.text(text)
         normal = search.processor.normalize(text).replace(" ", SPACE)
         assert np.allclose([s for s, _ in got], every(search, normal)[: len(got)])
@@ -49,8 +51,23 @@ def test_equals_listing_all(monkeypatch):
 def test_no_piece_reaches_over_a_word():
     with open(path(), "rb") as file:
         search = Segmenter(file.read(), 1)
-    assert not [p for p in search.pieces if SPACE in p.lstrip(SPACE) or "\n" in p]
-    assert not [p for p in search.pieces if any(a.isalpha() and b in MARKS for a, b in zip(p, p[1:]))]
+    assert search.cut.findall(f"{SPACE}one,{SPACE}two.\n") == [f"{SPACE}one", ",", f"{SPACE}two", ".", "\n"]
+    for piece in search.pieces:
+        for before, after in (("", ""), ("a", "."), (".", "a"), ("a", "a")):
+            ends = set(np.cumsum([len(w) for w in search.cut.findall(before + piece + after)]).tolist())
+            assert not ends & set(range(len(before) + 1, len(before) + len(piece)))
+
+
+def test_pieces_with_marks_and_spaces_inside():
+    model = io.BytesIO()
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(["Mr. Low met a man of the sea"] * 20), model_writer=model, vocab_size=300, model_type="bpe",
+        byte_fallback=True, hard_vocab_limit=False, user_defined_symbols=["Mr.", f"of{SPACE}the"], minloglevel=2,
+    )
+    search = Segmenter(model.getvalue(), 4)
+    for text in ["Mr. Low", "a man of the sea", "met, Mr."]:
+        got = search.text(text)
+        assert np.allclose([s for s, _ in got], every(search, search.processor.normalize(text).replace(" ", SPACE))[:4])
 
 
 def test_rows(spark):
