@@ -15,7 +15,7 @@ hold it, and a task that is run again leaves no half-written shard:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,14 @@ class Boundaries:
         chunk = int.from_bytes(self.low[first // 8 : (first + self.low_bits + 7) // 8], "little")
         return (place - i) << self.low_bits | (chunk >> first % 8) & (1 << self.low_bits) - 1
 
+    def spans(self, numbers: Iterable[int]) -> Iterator[tuple[int, int]]:
+        """Start and end of each wanted item, where an item ends at its number of the sequence."""
+        last, end = -1, 0
+        for i in numbers:
+            start = end if i == last + 1 else self.select(i - 1) if i else 0
+            last, end = i, self.select(i)
+            yield start, end
+
     def all(self) -> np.ndarray:
         """The whole sequence."""
         ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
@@ -119,6 +127,30 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     rows.sortWithinPartitions("doc_id", "text").mapInArrow(run, SCHEMA).write.parquet(path)
 
 
+def _shard_spans(row: dict[str, pa.Scalar], numbers: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """First id and end of the documents with these numbers in a shard."""
+    return Boundaries(len(row["doc_ids"].values), *(row[k].as_py() for k in ("low_bits", "low", "high", "samples"))).spans(numbers)
+
+
+def read_tokens(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """The ids (with the end id) of the stored documents whose doc_id is in ``wanted``; of a shard, only theirs are unpacked."""
+    store = spark.read.schema(SCHEMA).parquet(path)
+    places = store.select("part", "shard", F.posexplode("doc_ids").alias("number", "doc_id"))
+    asked = wanted.select(F.col("doc_id").cast("long").alias("asked")).distinct()
+    places = places.join(asked, places.doc_id.eqNullSafe(asked.asked), "left_semi")
+    numbers = places.groupBy("part", "shard").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                ids = np.frombuffer(row["ids"].as_py(), f"<u{row['width'].as_py()}")
+                found = [ids[a:b].astype(np.int32) for a, b in _shard_spans(row, row["numbers"].as_py())]
+                yield pa.RecordBatch.from_arrays([row["doc_ids"].values.take(row["numbers"].values), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    return store.join(numbers, ["part", "shard"]).mapInArrow(run, "doc_id long, ids array<int>")
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each document's place and checksum, read back from the shards of a store.
 
@@ -140,11 +172,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 doc_ids = row["doc_ids"].values
                 ids = np.frombuffer(row["ids"].as_py(), f"<u{row['width'].as_py()}").astype("<u4")
-                ends = Boundaries(len(doc_ids), *(row[k].as_py() for k in ("low_bits", "low", "high", "samples"))).all()
-                starts = np.concatenate([[0], ends[:-1]])
+                spans = list(_shard_spans(row, range(len(doc_ids))))
                 view = memoryview(ids).cast("B")
-                crcs = [zlib.crc32(view[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                arrays = [doc_ids, pa.array(starts), pa.array(ends - starts), pa.array(crcs, pa.int64())]
+                crcs = [zlib.crc32(view[4 * a : 4 * b]) for a, b in spans]
+                arrays = [doc_ids, *(pa.array(x, pa.int64()) for x in ([a for a, _ in spans], [b - a for a, b in spans], crcs))]
                 shard = [pa.repeat(row[k], len(doc_ids)) for k in ("part", "shard")]
                 yield pa.RecordBatch.from_arrays([*shard, *arrays], ["part", "shard", "doc_id", "own", "n_tokens", "ids_crc32"])
 

@@ -41,6 +41,17 @@ def test_store_reads_back_every_document(spark, scratch, monkeypatch):
     assert got == {i * 3: (int(starts[i]), len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
 
 
+def test_store_reads_wanted_documents(spark, scratch, monkeypatch):
+    ids = encoded("byte_bpe_50k.json", TEXTS)
+    docs = spark.createDataFrame([*enumerate(TEXTS), (None, "no id")], "doc_id long, text string")
+    monkeypatch.setattr(token_store, "SHARD_TOKENS", 40)
+    token_store.write_tokens(docs, f"{scratch}/store", path("byte_bpe_50k.json"))
+    wanted = spark.createDataFrame([(0,), (2,), (3,), (3,), (None,), (10_000,)], "doc_id long")
+    got = {r.doc_id: r.ids for r in token_store.read_tokens(spark, f"{scratch}/store", wanted).collect()}
+    assert got.pop(None) == encoded("byte_bpe_50k.json", ["no id"])[0].tolist()
+    assert got == {i: ids[i].tolist() for i in (0, 2, 3)}
+
+
 def test_store_without_documents(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_store.write_tokens(docs, f"{scratch}/store", path("byte_bpe_50k.json"))
