@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatgrid.operators.positions import with_positions
+
 #: Header fields that a "not modified" answer may replace in the stored response.
 UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
+#: Moments of a page that are searched together at most.
+RANGE = 10_000
 #: Query parameters that don't change what a page shows.
 TRACKING = r"(?i)^(utm_[^=]*|gclid|fbclid|ref)(=.*)?$"
 
@@ -37,6 +41,24 @@ def _value(fields: Column, name: str) -> Column:
     return F.element_at(F.map_from_entries(fields), name)
 
 
+def time_ranges(moments: DataFrame) -> DataFrame:
+    """Each page's moments (page, at) with the number of their time range, which holds ``RANGE`` of them at most."""
+    numbered = with_positions(moments, ["page"], [F.col("at").asc()])
+    return numbered.withColumn("range", F.floor((F.col("position") - 1) / F.lit(RANGE))).drop("position")
+
+
+def _latest_earlier(moments: DataFrame) -> DataFrame:
+    """(page, at, full): the last response before each moment, from its own time range or carried over from earlier ones."""
+    ranged = time_ranges(moments)
+    before = (Window.unboundedPreceding, -1)
+    earlier_ranges = Window.partitionBy("page").orderBy("range").rowsBetween(*before)
+    carried = ranged.groupBy("page", "range").agg(F.max("last").alias("last"))
+    carried = carried.select("page", "range", F.max("last").over(earlier_ranges).alias("carried"))
+    earlier = Window.partitionBy("page", "range").orderBy("at").rowsBetween(*before)
+    within = ranged.withColumn("own", F.max("last").over(earlier))
+    return within.join(carried, ["page", "range"]).select("page", "at", F.coalesce("own", "carried").alias("full"))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Pair every "not modified" record with the latest earlier full response of its page.
 
@@ -55,28 +77,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses captured at the same moment the greatest record_id counts, and a
     response at the very moment of a revisit isn't earlier.  Repeated rows stay.
 
-    The as-of join works in two steps, by hour and within the hour, so a page
-    with very many captures is spread over as many tasks as it has hours.
+    A page with very many captures is spread over many tasks, however close in
+    time they are.
     """
-    moment = F.unix_micros("captured_at")
     known = records.select(
         "record_id", "url", "captured_at", "payload_digest", F.coalesce("revisit", F.lit(False)).alias("revisit"),
         _lower_names(F.col("headers")).alias("fields"), canonical_url(F.col("url")).alias("page"),
-        moment.alias("at"), F.floor(moment / F.lit(3_600_000_000)).alias("hour"),
+        F.unix_micros("captured_at").alias("at"),
     )
     response = F.when(~F.col("revisit"), F.struct("at", "record_id", "fields", "payload_digest"))
     known = known.withColumn("response", response)
     findable = F.col("page").isNotNull() & F.col("at").isNotNull()
 
-    hourly = known.where(findable & ~F.col("revisit")).groupBy("page", "hour").agg(F.max("response").alias("last"))
-    asked = known.where(findable & F.col("revisit")).select("page", "hour").distinct()
-    hours = asked.join(hourly, ["page", "hour"], "full")
-    earlier_hours = Window.partitionBy("page").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.withColumn("carried", F.max("last").over(earlier_hours)).select("page", "hour", "carried")
-
-    earlier = Window.partitionBy("page", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    within = known.where(findable).withColumn("own", F.max("response").over(earlier)).where("revisit")
-    found = within.join(carried, ["page", "hour"], "left").withColumn("full", F.coalesce("own", "carried"))
+    moments = known.where(findable).groupBy("page", "at").agg(F.max("response").alias("last"))
+    found = known.where(findable & F.col("revisit")).join(_latest_earlier(moments), ["page", "at"])
     lost = known.where(~findable & F.col("revisit")).withColumn("full", F.lit(None).cast(known.schema["response"].dataType))
     columns = ["record_id", "url", "captured_at", "payload_digest", "fields", "full"]
     paired = found.select(*columns).unionByName(lost.select(*columns))

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from heatgrid.llm import revisits
 from heatgrid.llm.revisits import canonical_url, resolve_revisits
 
 SCHEMA = "record_id string, url string, captured_at timestamp, revisit boolean, headers map<string,string>, payload_digest string, page string"
@@ -54,3 +55,21 @@ def test_latest_earlier_equals_a_search(spark):
             want[r[0]] = max(earlier)[1] if earlier else None
     assert got == want
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_many_captures_within_an_hour_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(revisits, "RANGE", 7)
+    sizes = []
+    ranges = revisits.time_ranges
+
+    def watched(moments):
+        ranged = ranges(moments)
+        sizes.extend(r["count"] for r in ranged.groupBy("page", "range").count().collect())
+        return ranged
+
+    monkeypatch.setattr(revisits, "time_ranges", watched)
+    test_latest_earlier_equals_a_search(spark)
+    rows = [(f"{i:03}", "a.org", at(i // 2 / 60), i % 10 > 0, {}, None, None) for i in range(200)]
+    got = {r.record_id: r.refers_to for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {f"{i:03}": f"{i // 10 * 10:03}" if i % 10 > 1 else f"{i // 10 * 10 - 10:03}" if i > 9 else None for i in range(200) if i % 10}
+    assert max(sizes) == 7
