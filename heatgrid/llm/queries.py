@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from heatgrid.llm.language import predict_language, train_language
 from heatgrid.llm.nbest import best_segmentations
 from heatgrid.llm.packing import packed
+from heatgrid.llm.phrases import collocations
 from heatgrid.llm.quality import judge_quality, train_quality
 from heatgrid.llm.repeated_text import repeated_bytes
 from heatgrid.llm.simhash import near_duplicates
 from heatgrid.llm.token_store import read_documents, write_tokens
+from heatgrid.llm.vector_search import best_matches, build_index
 from heatgrid.sources.tables import read_table, run_dir
 
 
@@ -61,3 +63,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = predict_language(docs, train_language(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return best_matches(vectors.where("vec_id % 50 = 0"), build_index(vectors))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(read_table(spark, root, "documents"))
