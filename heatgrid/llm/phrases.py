@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heatgrid.operators.positions import materialize
 
 #: Bytes of text whose equal suffixes are counted together before they are sent on.
-LOT = 12 << 20
+LOT = 4 << 20
 #: Suffixes that one task sorts, on average.
 SORTED = 1 << 20
 #: Parts in which a language's phrases are ranked first.
@@ -46,25 +46,21 @@ def _suffixes(langs: list[str], texts: list[bytes], longest: int) -> pa.RecordBa
     words = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside[1:-1]])]
     ).dictionary_encode()
-    known = len(words.dictionary)
-    ids = words.indices.to_numpy().astype(np.int64)
-    tongues, lang = np.unique(np.array(langs, object), return_inverse=True)
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    key = lang[np.searchsorted(text_ends, starts, "right")]
-    # Number the distinct suffixes word by word; the number ``known`` stands for no word.
-    columns = []
+    none = len(words.dictionary)
+    ids = words.indices.to_numpy()
+    tongues = pa.array(langs, pa.string()).dictionary_encode()
+    counts = np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), prepend=0)
+    columns = [np.repeat(tongues.indices.to_numpy(), counts)]
     for k in range(longest):
-        word = np.full(len(ids), known)
         same = pieces[k:] == pieces[: len(ids) - k]
-        word[: len(same)][same] = ids[k:][same]
-        first, key = np.unique(key * (known + 1) + word, return_index=True, return_inverse=True)[1:]
-        columns.append(word)
-    vocabulary = pa.concat_arrays([words.dictionary, pa.array([b""], pa.large_binary())])
-    parts = [vocabulary.take(pa.array(c[first])).cast(pa.large_string()) for c in columns]
+        columns.append(np.append(np.where(same, ids[k:], none), np.full(min(k, len(ids)), none)).astype(np.int32))
+    names = [str(k) for k in range(len(columns))]
+    groups = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+    vocabulary = pa.concat_arrays([words.dictionary, pa.array([b""], pa.large_binary())]).cast(pa.large_string())
+    parts = [vocabulary.take(groups[name].combine_chunks()) for name in names[1:]]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar("", pa.large_string())).cast(pa.string())
-    owners = lang[np.searchsorted(text_ends, starts[first], "right")]
-    counts = np.bincount(key, minlength=len(first))
-    return pa.RecordBatch.from_arrays([pa.array(tongues[owners], pa.string()), phrases, pa.array(counts)], schema=_SUFFIXES)
+    owners = tongues.dictionary.take(groups["0"].combine_chunks())
+    return pa.RecordBatch.from_arrays([owners, phrases, groups["count_all"].combine_chunks()], schema=_SUFFIXES)
 
 
 def word_suffixes(docs: DataFrame, longest: int) -> DataFrame:
@@ -102,22 +98,21 @@ def sorted_counts(
     next key.  Partitions that weigh less than ``least`` are given up, unless
     they hold a row of ``kept``; the first key's groups are all returned.
     """
-    rows = np.arange(len(keys))
-    part, depth = np.zeros(len(keys), np.int64), np.zeros(1, np.int64)
+    rows = np.arange(len(keys), dtype=np.int32)
+    part, depth = np.zeros(len(keys), np.int32), np.zeros(1, np.int32)
+    flat, width = keys.ravel(), keys.shape[1]
     while len(rows):
-        sizes = np.bincount(part, minlength=len(depth))
-        begins = np.cumsum(sizes) - sizes
-        level = depth[part]
-        own = keys[rows, level]
-        pivots = own[begins + sizes // 2]
-        side = np.sign(own - pivots[part]) + 1
+        firsts = np.flatnonzero(np.diff(part, prepend=-1))
+        sizes = np.diff(firsts, append=len(rows))
+        own = flat[rows * width + np.repeat(depth, sizes)]
+        pivots = own[firsts + sizes // 2]
         # Partitions' rows stay together: less, equal, greater.
-        target = 3 * part + side
+        target = 3 * part + 1 + np.sign(own - np.repeat(pivots, sizes))
         order = np.argsort(target, kind="stable")
         rows, target = rows[order], target[order]
         firsts = np.flatnonzero(np.diff(target, prepend=-1))
         total = np.add.reduceat(weights[rows], firsts)
-        needed = np.add.reduceat(kept[rows], firsts, dtype=np.int64) > 0
+        needed = np.logical_or.reduceat(kept[rows], firsts)
         group, deep = target[firsts], depth[target[firsts] // 3]
         alive = (total >= least) | needed | (deep == 0)
         equal = alive & (group % 3 == 1)
@@ -125,16 +120,16 @@ def sorted_counts(
             found = equal & (deep == k)
             yield int(k) + 1, rows[firsts[found]], total[found]
         deep = deep + equal
-        alive &= deep < keys.shape[1]
-        lengths = np.diff(np.append(firsts, len(rows)))
+        alive &= deep < width
+        lengths = np.diff(firsts, append=len(rows))
         stays = np.repeat(alive, lengths)
-        part = np.repeat(np.cumsum(alive) - 1, lengths)[stays]
-        rows, depth = rows[stays], deep[alive]
+        rows, depth, lengths = rows[stays], deep[alive], lengths[alive]
         # Suffixes that end here have no part in the next key's groups.
-        more = keys[rows, depth[part]] >= 0
-        rows, part = rows[more], part[more]
-        left, part = np.unique(part, return_inverse=True)
-        depth = depth[left]
+        more = flat[rows * width + np.repeat(depth, lengths)] >= 0
+        part = np.repeat(np.arange(len(depth), dtype=np.int32), lengths)[more]
+        rows = rows[more]
+        begins = np.diff(part, prepend=-1) > 0
+        depth, part = depth[part[begins]], np.cumsum(begins, dtype=np.int32) - 1
 
 
 def _partition_counts(table: pa.Table, longest: int, least: int) -> pa.RecordBatch:
@@ -146,7 +141,7 @@ def _partition_counts(table: pa.Table, longest: int, least: int) -> pa.RecordBat
     starts = words.offsets.to_numpy()
     # Each suffix ends in a space, so the last part is empty and no word.
     lengths = np.diff(starts) - 1
-    keys = np.full((len(phrases), longest + 1), -1, np.int64)
+    keys = np.full((len(phrases), longest + 1), -1, np.int32)
     keys[:, 0] = langs.indices.to_numpy()
     for k in range(longest):
         has = lengths > k
