@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from heatgrid.operators.positions import materialize
 #: Bytes of text whose equal suffixes are counted together before they are sent on.
 LOT = 4 << 20
 #: Suffixes that one task sorts, on average.
-SORTED = 1 << 20
+SORTED = 1 << 18
 #: Parts in which a language's phrases are ranked first.
 SPREAD = 64
 
@@ -27,8 +28,9 @@ _KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-SUFFIXES = "lang string, phrase string, count long"
-_SUFFIXES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("count", pa.int64())])
+#: A phrase begins with its language, written without spaces; every word ends in a space.
+SUFFIXES = "phrase string, count long"
+_SUFFIXES = pa.schema([("phrase", pa.string()), ("count", pa.int64())])
 
 
 def _suffixes(langs: list[str], texts: list[bytes], longest: int) -> pa.RecordBatch:
@@ -57,14 +59,14 @@ def _suffixes(langs: list[str], texts: list[bytes], longest: int) -> pa.RecordBa
     names = [str(k) for k in range(len(columns))]
     groups = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
     vocabulary = pa.concat_arrays([words.dictionary, pa.array([b""], pa.large_binary())]).cast(pa.large_string())
-    parts = [vocabulary.take(groups[name].combine_chunks()) for name in names[1:]]
+    owners = pa.array([quote(x, safe="") + " " for x in tongues.dictionary.to_pylist()], pa.large_string())
+    parts = [(vocabulary if k else owners).take(groups[name].combine_chunks()) for k, name in enumerate(names)]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar("", pa.large_string())).cast(pa.string())
-    owners = tongues.dictionary.take(groups["0"].combine_chunks())
-    return pa.RecordBatch.from_arrays([owners, phrases, groups["count_all"].combine_chunks()], schema=_SUFFIXES)
+    return pa.RecordBatch.from_arrays([phrases, groups["count_all"].combine_chunks()], schema=_SUFFIXES)
 
 
 def word_suffixes(docs: DataFrame, longest: int) -> DataFrame:
-    """Suffixes of all texts (lang, text), cut after ``longest`` words, each word followed by a space: with counts.
+    """Suffixes of all texts (lang, text), cut after ``longest`` words, with counts.
 
     Equal suffixes of one lot of texts are one row, so no suffix has more rows than there are lots.
     """
@@ -132,29 +134,35 @@ def sorted_counts(
         depth, part = depth[part[begins]], np.cumsum(begins, dtype=np.int32) - 1
 
 
-def _partition_counts(table: pa.Table, longest: int, least: int) -> pa.RecordBatch:
-    """Counts of all phrases that begin a partition's suffixes, as (lang, phrase, count)."""
-    phrases = table["phrase"].combine_chunks()
-    langs = table["lang"].combine_chunks().dictionary_encode()
+def _without_rare(keys: np.ndarray, weights: np.ndarray, least: int, kept: np.ndarray) -> None:
+    """End suffixes before a word that stands too rarely at its place for any phrase with it there to count."""
+    for column in range(1, keys.shape[1]):
+        own = keys[:, column]
+        total = np.bincount(own + 1, weights)
+        total[own[kept] + 1] = least
+        keys[(total < least)[own + 1], column:] = -1
+
+
+def _partition_counts(table: pa.Table, width: int, least: int) -> pa.RecordBatch:
+    """Counts of all phrases that begin a partition's suffixes."""
+    phrases, weights = table["phrase"].combine_chunks(), table["count"].to_numpy()
     words = pc.split_pattern(phrases, " ")
     coded = words.flatten().dictionary_encode().indices.to_numpy()
     starts = words.offsets.to_numpy()
     # Each suffix ends in a space, so the last part is empty and no word.
     lengths = np.diff(starts) - 1
-    keys = np.full((len(phrases), longest + 1), -1, np.int32)
-    keys[:, 0] = langs.indices.to_numpy()
-    for k in range(longest):
+    keys = np.full((len(phrases), width), -1, np.int32)
+    for k in range(width):
         has = lengths > k
-        keys[has, k + 1] = coded[starts[:-1][has] + k]
+        keys[has, k] = coded[starts[:-1][has] + k]
     # The neighbouring partitions may hold more of the first and of the last suffix's phrases.
     kept = np.zeros(len(phrases), bool)
-    ends = pc.sort_indices(table, [("lang", "ascending"), ("phrase", "ascending")]).to_numpy()[[0, -1]]
-    kept[ends] = True
+    kept[[pc.index(phrases, end).as_py() for end in pc.min_max(phrases).values()]] = True
+    _without_rare(keys, weights, least, kept)
     out = []
-    for depth, rows, counts in sorted_counts(keys, table["count"].to_numpy(), least, kept):
-        taken = pa.array(rows)
-        text = pc.binary_join(pc.list_slice(words.take(taken), 0, depth - 1), " ") if depth > 1 else pa.array([""] * len(rows))
-        out.append(pa.RecordBatch.from_arrays([langs.take(taken).cast(pa.string()), text, pa.array(counts)], schema=_SUFFIXES))
+    for depth, rows, counts in sorted_counts(keys, weights, least, kept):
+        text = pc.binary_join(pc.list_slice(words.take(pa.array(rows)), 0, depth), " ")
+        out.append(pa.RecordBatch.from_arrays([text, pa.array(counts)], schema=_SUFFIXES))
     return pa.Table.from_batches(out, _SUFFIXES).combine_chunks()
 
 
@@ -171,13 +179,17 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, _SUFFIXES)
         if len(table):
-            yield from _partition_counts(table, longest, least).to_batches(1 << 16)
+            yield from _partition_counts(table, longest + 1, least).to_batches(1 << 16)
 
     parts = max(suffixes.count() // SORTED + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    counted = suffixes.repartitionByRange(parts, "lang", "phrase").mapInArrow(run, SUFFIXES)
-    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    total = counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return total.withColumn("words", words).where((F.col("count") >= least) | (F.col("words") == 0))
+    counted = suffixes.repartitionByRange(parts, "phrase").mapInArrow(run, SUFFIXES)
+    total = counted.groupBy("phrase").agg(F.sum("count").alias("count"))
+    words = F.split("phrase", " ")
+    total = total.select(
+        F.url_decode(words[0]).alias("lang"), F.array_join(F.slice(words, 2, longest), " ").alias("phrase"),
+        (F.size(words) - 1).alias("words"), "count",
+    )
+    return total.where((F.col("count") >= least) | (F.col("words") == 0))
 
 
 def _joined(first: int, last: int):
