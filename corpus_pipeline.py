@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatgrid.llm.language import UNKNOWN, predict_language, train_language
+from heatgrid.llm.language import keep_known, train_language
 from heatgrid.llm.packing import packed
-from heatgrid.llm.quality import judge_quality, train_quality
+from heatgrid.llm.quality import keep_good, train_quality
 from heatgrid.llm.queries import tokenizer_file
 from heatgrid.llm.repeated_text import without_repeats
 from heatgrid.llm.simhash import keep_one_each
@@ -18,15 +18,12 @@ LEAST_LANGUAGE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are mainly in one of the languages that the labelled ones are in."""
-    found = predict_language(docs, train_language(docs))
-    rejected = found.where((found.lang_pred == UNKNOWN) | (found.score < LEAST_LANGUAGE))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return keep_known(docs, train_language(docs), LEAST_LANGUAGE)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = judge_quality(docs, train_quality(docs, read_table(spark, root, "labels")))
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return keep_good(docs, train_quality(docs, read_table(spark, root, "labels")))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
-#: Words whose ids a task keeps; beyond it the store starts afresh.
-KEPT_WORDS = 1_500_000
+#: Bytes that a process spends on keeping the ids of words; beyond it the stores start afresh.
+KEPT_BYTES = 240 << 20
+#: Bytes that an entry takes beside its letters and ids.
+ENTRY = 170
 #: New words that are encoded together.
 LINES = 100
 
@@ -47,6 +49,11 @@ class WordEncoder:
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
+        self.size = 0
+
+    def _keep(self, store: dict[str, bytes], words: list[str], ids: list[bytes]) -> None:
+        self.size += sum(map(len, words)) + sum(map(len, ids)) + ENTRY * len(words)
+        store.update(zip(words, ids))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -60,30 +67,35 @@ class WordEncoder:
         for lot, found in zip(lots, self.letters.encode_batch(texts, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4").tobytes()
             ends = (4 * np.cumsum(np.bincount(found.word_ids))).tolist()
-            store.update(zip(lot, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+            self._keep(store, lot, [ids[a:b] for a, b in zip([0, *ends], ends)])
 
     def _learn(self, store: dict[str, bytes], words: Iterable[str], space: str) -> None:
         """Add the ids of new words to a store, part by part where a word has separate parts."""
-        if len(store) > KEPT_WORDS:
-            store.clear()
         new = [w for w in words if w not in store]
         parts = {w: m.groups("") for w in new if (m := PARTS.fullmatch(w))}
         rest = [w for w in new if w not in parts]
-        store.update(zip(rest, self._ids([space + w for w in rest])))
+        self._keep(store, rest, self._ids([space + w for w in rest]))
         self._stems(store, {p[0] for p in parts.values()}, space if self.keeps_space else "")
         self._stems(self.first, {p[2] for p in parts.values()}, "")
         marks = {m for _, a, stem, b in parts.values() for m in (a + "\n" * bool(stem), b)}
         marks = [m for m in marks if m not in self.marks]
-        self.marks.update(zip(marks, self._ids(marks)))
-        for w, (stem, a, second, b) in parts.items():
-            if w != stem:
-                store[w] = store[stem] + self.marks[a + "\n" * bool(second)] + self.first.get(second, b"") + self.marks[b]
+        self._keep(self.marks, marks, self._ids(marks))
+        joined = {
+            w: store[stem] + self.marks[a + "\n" * bool(second)] + self.first.get(second, b"") + self.marks[b]
+            for w, (stem, a, second, b) in parts.items()
+            if w != stem
+        }
+        self._keep(store, list(joined), list(joined.values()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers.
 
         Words are looked up once for all texts, and the ids then put together by the words' numbers.
         """
+        if self.size > KEPT_BYTES:
+            for store in (self.first, self.later, self.marks):
+                store.clear()
+            self.size = 0
         whole = [i for i, t in enumerate(texts) if "  " in t or t.endswith(" ") and t[-2:-1].isspace()]
         cut = list(texts)
         for i in whole:

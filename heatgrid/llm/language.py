@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -13,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatgrid.llm.filters import keep_rows
+
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Hash buckets of word features.
 BUCKETS = 1 << 16
 #: Documents of each language that the model is fitted on at most.
@@ -192,6 +192,21 @@ def train_language(docs: DataFrame, per_language: int = FITTED_ON) -> LanguageMo
     return fit_language(rows["text"].tolist(), rows["lang"].tolist())
 
 
+def main_languages(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
+    """The main language of each text and its score, as ``predict_language`` defines them."""
+    found, scores, block, size = [], [], [], 0
+    for i, text in enumerate(texts):
+        block.append(text.split() if text and model.languages and any(map(str.isalpha, text)) else [])
+        size += len(block[-1])
+        if size >= WORDS or i == len(texts) - 1:
+            for chance in model.label(block):
+                mean = chance.mean(axis=0) if len(chance) else None
+                found.append(UNKNOWN if mean is None else model.languages[int(mean.argmax())])
+                scores.append(0.0 if mean is None else min(1.0, float(mean.max())))
+            block, size = [], 0
+    return found, scores
+
+
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The main language of every row's whole text.
 
@@ -204,18 +219,23 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, scores, block, size = [], [], [], 0
-            texts = batch.column(1).to_pylist()
-            for i, text in enumerate(texts):
-                block.append(text.split() if text and model.languages and LETTER.search(text) else [])
-                size += len(block[-1])
-                if size >= WORDS or i == len(texts) - 1:
-                    for chance in model.label(block):
-                        mean = chance.mean(axis=0) if len(chance) else None
-                        found.append(UNKNOWN if mean is None else model.languages[int(mean.argmax())])
-                        scores.append(0.0 if mean is None else min(1.0, float(mean.max())))
-                    block, size = [], 0
+            found, scores = main_languages(batch.column(1).to_pylist(), model)
             arrays = [batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def keep_known(docs: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
+    """The rows of ``docs`` whose main language is known with ``least_score`` or more, with all columns.
+
+    A model that has learned no language can't reject any text: all rows stay.
+    """
+    if not model.languages:
+        return docs
+
+    def good(texts: list[str | None]) -> np.ndarray:
+        found, scores = main_languages(texts, model)
+        return (np.array(found, object) != UNKNOWN) & (np.array(scores) >= least_score)
+
+    return keep_rows(docs, good)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -104,3 +109,68 @@ def fingerprint(texts: pd.Series) -> pd.Series:
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Likeness column of two fingerprint columns; 0 where either is null."""
     return pd.Series([likeness_of(x, y) for x, y in zip(a, b)], dtype=float)
+
+
+COMPARED = (
+    "doc_id long, n_chars long, version_sha256 string, fingerprint string, version_fingerprint string, "
+    "near_version double, near_next double"
+)
+
+
+def _compared(rows: list[tuple[int | None, str]], version: Callable[[str, str], str]) -> pa.RecordBatch:
+    """Each row but the last against its version and against the row behind it."""
+    texts = [text for _, text in rows]
+    versions = [version(a, b) for a, b in zip(texts, texts[1:])]
+    own, other = fingerprint_texts(texts), fingerprint_texts(versions)
+    columns = [
+        pa.array([i for i, _ in rows[:-1]], pa.int64()),
+        pa.array([len(t) for t in texts[:-1]], pa.int64()),
+        pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in versions], pa.string()),
+        pa.array(own[:-1], pa.string()),
+        pa.array(other, pa.string()),
+        pa.array(map(likeness_of, own, other), pa.float64()),
+        pa.array(map(likeness_of, own, own[1:]), pa.float64()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in COMPARED.split(", ")])
+
+
+def compare_versions(docs: DataFrame, version: Callable[[str, str], str]) -> DataFrame:
+    """Every document against a version of itself and against the next document.
+
+    Documents follow each other by descending doc_id, equal ids by descending
+    text, those without id last; behind the last comes the first.  A version is
+    made from a document's text and the next one's.  Null text counts as empty.
+    Returns doc_id, n_chars, version_sha256, fingerprint, version_fingerprint,
+    near_version and near_next (likeness from 0 to 1) for every row.
+
+    Tasks take ranges of doc_id, one text after the other.  Each range also gets the
+    first document of the range that follows it.
+    """
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    docs = docs.select(key.alias("key"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    bounds = docs.agg(F.percentile_approx("key", [k / parts for k in range(1, parts)], 10_000)).first()[0] if parts > 1 else None
+    bounds = F.array(*map(F.lit, sorted(set(bounds or []))))
+    dealt = docs.withColumn("part", F.size(F.filter(bounds, lambda b: b < F.col("key"))))
+    # The first document of each range is the guest of the range before it in this order.
+    tops = [(r.part, r.top) for r in dealt.groupBy("part").agg(F.max("key").alias("top")).orderBy("part").collect()]
+    hosts = [(top, tops[(k + 1) % len(tops)][0]) for k, (_, top) in enumerate(tops)]
+    hosts = F.broadcast(spark.createDataFrame(hosts, "key long, part int"))
+    guests = docs.join(hosts, "key").groupBy("key", "part").agg(F.max("text").alias("text"))
+    rows = dealt.select("part", "key", "doc_id", "text", F.lit(False).alias("guest")).unionByName(
+        guests.select("part", "key", F.lit(None).cast("long").alias("doc_id"), "text", F.lit(True).alias("guest"))
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for doc_id, text, guest in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                held.append((doc_id, text.as_py()))
+                size += len(held[-1][1])
+                if guest or size >= BLOCK:
+                    yield _compared(held, version)
+                    held, size = ([], 0) if guest else (held[-1:], len(held[-1][1]))
+
+    ordered = rows.repartition(parts, "part").sortWithinPartitions("part", "guest", F.desc("key"), F.desc("text"))
+    return ordered.select("doc_id", "text", "guest").mapInArrow(run, COMPARED)

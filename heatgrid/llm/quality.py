@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatgrid.llm.filters import keep_rows
 from heatgrid.llm.rolling import RollingHash
 
 SPACES = " \t\n\r\x0b\x0c"
@@ -24,21 +25,30 @@ BLOCK = 1 << 20
 _KINDS = 3
 
 
+def _within(buckets: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of ``width`` units that lie within one text of ``sizes`` units, and each text's end among them."""
+    ends = np.cumsum(sizes)
+    whole = np.ones(int(sizes.sum()), bool)
+    for k in range(1, width):
+        whole[(ends - k)[ends >= k]] = False
+    return buckets[whole[: len(buckets)]], np.cumsum(np.maximum(0, sizes - width + 1))
+
+
 def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For characters (4 bytes), words and word pairs: buckets of all n-grams, and each text's end among them."""
     data = np.frombuffer(b"".join(t + b" " for t in texts), np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in texts])
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
     hashes = RollingHash(data)
     shift = np.uint64(64 - 17)
-    yield (hashes.windows(4) >> shift).astype(np.int32), np.minimum(ends - 1, max(0, len(data) - 3))
+    yield _within((hashes.windows(4) >> shift).astype(np.int32), sizes, 4)
     space = np.concatenate([[True], (data == 32) | (data >= 9) & (data <= 13)])
     begins = np.flatnonzero(space[:-1] & ~space[1:])
     stops = np.flatnonzero(~space[:-1] & space[1:])
     words = hashes.ranges(begins, stops)
-    last = np.searchsorted(begins, ends)
-    yield (words >> shift).astype(np.int32), last
+    counted = np.diff(np.searchsorted(begins, np.cumsum(sizes)), prepend=0)
+    yield _within((words >> shift).astype(np.int32), counted, 1)
     pairs = words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
-    yield (pairs >> shift).astype(np.int32), np.minimum(last, len(pairs))
+    yield _within((pairs >> shift).astype(np.int32), counted, 2)
 
 
 def _means(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -121,7 +131,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = FITTED_ON
     for good in (False, True):
         few = marked.where(F.col("good") == good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         chosen = few if chosen is None else chosen.unionByName(few)
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").toPandas()
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * per_label).toPandas()
     rows = rows.sort_values(["doc_id", "text"], ignore_index=True)
     return fit_quality(rows["text"].tolist(), rows["good"].to_numpy(bool))
 
@@ -157,6 +168,14 @@ def counts(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
+def _judged(texts: list[str | None], model: QualityModel, least_probability: float) -> tuple[np.ndarray, ...]:
+    """The counts of each text, whether the base rules reject it, whether it is kept, and its probability."""
+    found = np.array([counts(t) for t in texts], np.int64).reshape(-1, 5)
+    failed = (found[:, 0] < 50) | (100 * found[:, 4] > 50 * found[:, 0])
+    probability = model.probabilities(texts)
+    return found, failed, ~failed & (probability >= least_probability), probability
+
+
 def judge_quality(docs: DataFrame, model: QualityModel, least_probability: float = LEAST_PROBABILITY) -> DataFrame:
     """Counts, rules and the classifier's verdict for every row of ``docs``.
 
@@ -169,13 +188,14 @@ def judge_quality(docs: DataFrame, model: QualityModel, least_probability: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            found = np.array([counts(t) for t in texts], np.int64).reshape(-1, 5)
-            failed = (found[:, 0] < 50) | (100 * found[:, 4] > 50 * found[:, 0])
-            probability = model.probabilities(texts)
-            kept = ~failed & (probability >= least_probability)
+            found, failed, kept, probability = _judged(batch.column(1).to_pylist(), model, least_probability)
             arrays = [batch.column(0), *map(pa.array, found.T.copy()), pa.array(failed), pa.array(kept), pa.array(probability)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *names, "base_failed", "kept", "probability"])
 
     schema = "doc_id long, " + ", ".join(f"{n} long" for n in names) + ", base_failed boolean, kept boolean, probability double"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least_probability: float = LEAST_PROBABILITY) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, each judged by its own text, with all columns."""
+    return keep_rows(docs, lambda texts: _judged(texts, model, least_probability)[2])

@@ -12,7 +12,7 @@ UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "
 #: Moments of a page that are searched together at most.
 RANGE = 10_000
 #: Query parameters that don't change what a page shows.
-TRACKING = r"(?i)^(utm_[^=]*|gclid|fbclid|ref)(=.*)?$"
+TRACKING = r"(?i)^(utm_[^=]*|gclid|fbclid)(=.*)?$"
 
 
 def canonical_url(url: Column) -> Column:

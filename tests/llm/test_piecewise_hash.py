@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from heatgrid.llm import piecewise_hash as ph
@@ -49,3 +50,24 @@ def test_columns(spark):
     rows = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     made = rows.withColumn("mark", ph.fingerprint("text"))
     assert [r.x for r in made.select(ph.likeness("mark", "mark").alias("x")).collect()] == [1.0, 1.0]
+
+
+def test_versions_and_neighbours_by_row(spark):
+    rng = random.Random(6)
+    rows = [(i, words(rng, rng.randint(1, 80))) for i in range(60)]
+    rows += [(7, "twice"), (7, "twice"), (None, "no id"), (None, None), (61, ""), (62, None)]
+
+    def version(text, following):
+        return text + "|" + following[:5]
+
+    order = sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]), reverse=True)
+    expected = []
+    for (i, text), (_, following) in zip(order, order[1:] + order[:1]):
+        a, b, c = (ph.fingerprint_texts([t])[0] for t in (text, version(text, following), following))
+        digest = hashlib.sha256(version(text, following).encode()).hexdigest()
+        expected.append((str(i), len(text), digest, a, b, ph.likeness_of(a, b), ph.likeness_of(a, c)))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, part int").repartition(5)
+    found = [(str(r[0]), *r[1:]) for r in ph.compare_versions(docs, version).collect()]
+    assert sorted(found) == sorted(expected)
+    assert ph.compare_versions(docs.limit(0), version).collect() == []

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from heatgrid.llm import quality
 
 
@@ -53,3 +55,12 @@ def test_short_null_and_unlabelled(spark):
     got = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge_quality(docs, model).collect()}
     assert got == {1: (True, False), 2: (True, False), None: (True, False), 4: (False, True)}
     assert quality.judge_quality(docs.limit(0), model).count() == 0
+
+
+def test_probability_depends_on_the_text_alone():
+    rng = np.random.default_rng(5)
+    model = quality.QualityModel(rng.normal(0, 3, (3, quality.BUCKETS)).astype(np.float32), 1.0, 0.0)
+    texts = ["one two three", "", None, "a", "ab c", "four", "one two three", "\n", "äöü x y z"]
+    alone = np.concatenate([model.probabilities([t]) for t in texts])
+    assert np.allclose(model.probabilities(texts), alone)
+    assert np.allclose(model.probabilities(texts[::-1])[::-1], alone)

@@ -18,10 +18,10 @@ def at(minute: float) -> dt.datetime:
 
 
 def test_canonical_url(spark):
-    same = ["http://www.A.org/x/", "https://a.org:443/x#top", "a.org/x?utm_source=f&ref=1", " https://A.org/x "]
-    rows = spark.createDataFrame([(u,) for u in [*same, "https://a.org/x?b=2&a=1", "a.org/x?a=1&b=2#", None, ""]], "u string")
+    same = ["http://www.A.org/x/", "https://a.org:443/x#top", "a.org/x?utm_source=f&gclid=1", " https://A.org/x "]
+    rows = spark.createDataFrame([(u,) for u in [*same, "https://a.org/x?b=2&a=1", "a.org/x?a=1&b=2#", None, "", "a.org/x?ref=v2"]], "u string")
     got = [r.c for r in rows.select(canonical_url(F.col("u")).alias("c")).collect()]
-    assert got == ["a.org/x"] * 4 + ["a.org/x?a=1&b=2"] * 2 + [None, ""]
+    assert got == ["a.org/x"] * 4 + ["a.org/x?a=1&b=2"] * 2 + [None, "", "a.org/x?ref=v2"]
 
 
 def test_validators_and_headers(spark):
