@@ -9,12 +9,15 @@ between leaves the day unregistered and the next run rewrites it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrid.operators import inventory as I
-from heatgrid.operators import mo
+from heatgrid.operators import mo, sinks
+from heatgrid.operators.positions import materialize
 from heatgrid.operators.store import Ledger, PartitionedStore
 from heatgrid.sources.tables import read_table, run_dir
 
@@ -26,6 +29,8 @@ DAY_LEDGER_SCHEMA = "r_date date"
 REJECT_SCHEMA = "r_date date, enm string, query string, line string, reason string"
 # Default parameters of the extracts when run over a tables folder.
 DEFAULT_RUN_DATE = dt.date(2026, 11, 15)
+# Run times (UTC) of the published inventory: twice in one local day, and just after the turn of the month.
+DEFAULT_RUNS = (dt.datetime(2026, 11, 30, 6), dt.datetime(2026, 11, 30, 20, 30), dt.datetime(2026, 11, 30, 21, 10))
 
 
 def _exports(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +119,31 @@ def inventory_daily_run(spark: SparkSession, root: str, r_date: dt.date = DEFAUL
     return inventory_daily(spark, root, store_dir, r_date)
 
 
+def publish_inventory(store: InventoryStore, exports: DataFrame, run_ts: dt.datetime, roots: Sequence[tuple[str, str]]) -> str:
+    """One run at ``run_ts`` (UTC): store the day unless it is stored, and publish the run's own rows to every root.
+
+    The report is named after the run's local time.  Returns the name.
+    """
+    local = run_ts + sinks.LOCAL_OFFSET
+    store.load_day(exports, local.date())
+    name = f"{local:%Y%m%d%H%M%S}_sn_report"
+    sinks.publish_table(materialize(I.inventory_rows(exports), "inventory"), name, run_ts, roots)
+    return name
+
+
+def inventory_publish(spark: SparkSession, root: str, runs: Sequence[dt.datetime] = DEFAULT_RUNS) -> DataFrame:
+    """The serial-number report of several runs in three report roots, as the roots hold it after the last run."""
+    base = run_dir(spark, "inventory_reports")
+    store = InventoryStore(spark, f"{base}/store")
+    layouts = {"local": "", "group": "yyyy/MM", "shared": "yyyy/MM"}
+    for run_ts in runs:
+        publish_inventory(store, _exports(spark, root), run_ts, [(f"{base}/{name}", layout) for name, layout in layouts.items()])
+    held = [
+        sinks.read_published(spark, f"{base}/{name}", I.INVENTORY_COLUMNS).select(F.lit(name).alias("root"), "*") for name in layouts
+    ]
+    return reduce(DataFrame.unionByName, held)
+
+
 def mo_attribute_query(spark: SparkSession, root: str) -> DataFrame:
     """Product name and serial number of every field-replaceable unit."""
     return mo.mo_attribute_query(_snapshot(spark, root))

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrid.functions.slots import LOCAL_OFFSET
 from heatgrid.operators.manifest import directory_kind, split_path
 from heatgrid.operators.positions import materialize
+from heatgrid.sources.tables import place_below
 
 #: A server's name in a path, and the start time in a file's name.
 SERVER = "^/landing/pm/([^/]+)/"
 START = "^A([0-9]{8}\\.[0-9]{4})[+-]"
 
 
-def _below(spark: SparkSession, folder: str) -> Column:
-    """A file's place below the folder, from its encoded address."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    address = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
-    return F.substr(address, F.lit(len(whole.rstrip("/")) + 1))
-
-
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """One row per gzip file below ``folder``: file_id, slot, enm, du_type, path, xml, landed_at, status.
 
@@ -42,7 +35,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     texts = materialize(texts.format("text").load(folder).select(address, landed, F.col("value").alias("xml")), "texts")
     missing = listed.join(texts.select("address"), "address", "left_anti").withColumn("xml", F.lit(None).cast("string"))
     rows = texts.withColumn("status", F.lit("ok")).unionByName(missing.withColumn("status", F.lit("unreadable")))
-    rows = rows.withColumn("path", _below(spark, folder))
+    rows = rows.withColumn("path", place_below(spark, folder, F.col("address")))
     _, directory, name = split_path(F.col("path"))
     start = F.regexp_extract(name, START, 1)
     return rows.select(

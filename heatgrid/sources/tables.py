@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "readings",
@@ -52,4 +53,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["TABLES", "read_table", "table_path", "shared_dir", "run_dir", "path_exists"]
+def place_below(spark: SparkSession, folder: str, address: Column) -> Column:
+    """A file's path below a folder, from its encoded address (``_metadata.file_path``)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return F.substr(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), F.lit(len(whole.rstrip("/")) + 1))
+
+
+__all__ = ["TABLES", "read_table", "table_path", "shared_dir", "run_dir", "path_exists", "place_below"]
