@@ -23,7 +23,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none when there is no such folder."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -46,7 +47,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         out = []
-        for name in _children(self.spark, self.path):
+        for name in folder_names(self.spark, self.path):
             if name.startswith("v") and name[1:].isdigit() and _committed(self.spark, f"{self.path}/{name}"):
                 out.append(int(name[1:]))
         return sorted(out)
@@ -74,7 +75,7 @@ class Ledger:
         self.schema = schema
 
     def keys(self) -> DataFrame:
-        if not _children(self.spark, self.path):
+        if not folder_names(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
@@ -92,7 +93,7 @@ class PartitionedStore:
         self.partition_cols = list(partition_cols)
 
     def read(self) -> DataFrame:
-        if not _children(self.spark, self.path):
+        if not folder_names(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
