@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatgrid.operators.positions import materialize
+from heatgrid.sources.tables import run_dir
 
 #: Bytes of text whose equal suffixes are counted together before they are sent on.
 LOT = 4 << 20
@@ -62,7 +63,9 @@ def _suffixes(langs: list[str], texts: list[bytes], longest: int) -> pa.RecordBa
     owners = pa.array([quote(x, safe="") + " " for x in tongues.dictionary.to_pylist()], pa.large_string())
     parts = [(vocabulary if k else owners).take(groups[name].combine_chunks()) for k, name in enumerate(names)]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar("", pa.large_string())).cast(pa.string())
-    return pa.RecordBatch.from_arrays([phrases, groups["count_all"].combine_chunks()], schema=_SUFFIXES)
+    # Neighbours with one beginning take less room when they are written.
+    order = pc.sort_indices(phrases)
+    return pa.RecordBatch.from_arrays([phrases.take(order), groups["count_all"].combine_chunks().take(order)], schema=_SUFFIXES)
 
 
 def word_suffixes(docs: DataFrame, longest: int) -> DataFrame:
@@ -174,7 +177,9 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     one beginning spread over many tasks; a phrase cut by a range's end is
     put together from its parts.
     """
-    suffixes = materialize(word_suffixes(docs, longest), "suffixes")
+    path = f"{run_dir(docs.sparkSession, 'phrases')}/suffixes"
+    word_suffixes(docs, longest).write.option("compression", "zstd").parquet(path)
+    suffixes = docs.sparkSession.read.parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, _SUFFIXES)
