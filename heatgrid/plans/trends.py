@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatgrid.operators import mo, trends
+from heatgrid.operators import hardware_diff, levels, mo, templates, trends
 from heatgrid.operators.inventory import inventory_rows
 from heatgrid.operators.readings import valid_readings
 from heatgrid.plans import storage, telemetry
@@ -50,3 +50,18 @@ def inventory_reconcile(spark: SparkSession, root: str) -> DataFrame:
     units = mo.both_inventories(inventory_rows(read_table(spark, root, "mo_exports")), read_table(spark, root, "mo_snapshot"))
     mo.unnumbered_units(units).write.parquet(f"{run_dir(spark, 'reconcile')}/unnumbered")
     return mo.reconciled(units)
+
+
+def mo_subtree_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, extra and different hardware of every node against its type."""
+    return hardware_diff.mo_subtree_diff(read_table(spark, root, "mo_snapshot"))
+
+
+def capture_templates(spark: SparkSession, root: str) -> DataFrame:
+    """The line formats of every kind's console output."""
+    return templates.capture_templates(read_table(spark, root, "captures"))
+
+
+def heat_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of days on which a node kept one temperature level."""
+    return levels.heat_change_points(node_temperature_history(spark, root))
