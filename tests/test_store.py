@@ -81,7 +81,8 @@ def test_daily_inventory_is_stored_once(spark, small, scratch):
     rows = sorted(tuple(r) for r in store.day(day).collect())
     assert not store.load_day(exports, day)
     assert sorted(tuple(r) for r in store.day(day).collect()) == rows
-    assert len(rows) == exports.sparkSession.createDataFrame(rows, inventory.SNAPSHOT_SCHEMA).count()
+    parsed = inventory.I.inventory_rows(exports).select(*inventory.I.INVENTORY_COLUMNS)
+    assert rows == sorted((day, *r) for r in parsed.collect())
     empty_day = dt.date(2026, 11, 16)
     assert store.load_day(exports.limit(0), empty_day)
     assert store.loaded(empty_day) and store.day(empty_day).isEmpty()
