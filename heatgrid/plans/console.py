@@ -15,8 +15,6 @@ from heatgrid.operators import readings as R
 from heatgrid.operators import sfp
 from heatgrid.operators.positions import materialize
 from heatgrid.operators.store import VersionedTable
-from heatgrid.plans.files import ingest_files
-from heatgrid.operators.manifest import pm_file_manifest as manifest_of
 from heatgrid.sources.tables import read_table, run_dir
 
 ENDPOINT_SCHEMA = "du_type string, enm string, ne string, ip string"

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatgrid.operators import coloring, dimensions, ranking, readings, report
 from heatgrid.operators.positions import materialize
