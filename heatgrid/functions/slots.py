@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SLOT_SECONDS = 15 * 60
 # Offset of the local time used in file names and labels.
 LOCAL_OFFSET = "+03:00"
+LOCAL_SECONDS = 3 * 3600
 
 
 def floor_quarter(ts: Column) -> Column:
@@ -29,6 +30,11 @@ def local_format(ts: Column, fmt: str, offset: str = LOCAL_OFFSET) -> Column:
     return F.date_format(shifted, fmt)
 
 
+def local_day(ts: Column) -> Column:
+    """Date of an instant in local time."""
+    return F.date_from_unix_date(F.floor((F.unix_seconds(ts) + LOCAL_SECONDS) / 86_400).cast("int"))
+
+
 def slot_label(ts: Column) -> Column:
     """Slot label yyyyMMdd.HHmm in local time."""
     return local_format(ts, "yyyyMMdd.HHmm")

@@ -14,7 +14,7 @@ functions on the executors: no shuffle, and rows are never grouped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatgrid.functions.sites import INVENTORY_NODE_PATTERN
@@ -143,3 +143,34 @@ def mo_export_scan(mo_exports: DataFrame) -> DataFrame:
 def inventory_rows(mo_exports: DataFrame) -> DataFrame:
     """Union of both shapes over all servers and queries; no deduplication."""
     return inventory_struct_parse(mo_exports).unionByName(inventory_flat_parse(mo_exports))
+
+
+def inventory_history(inventories: DataFrame, dates: DataFrame) -> DataFrame:
+    """Where every hardware unit was, from when to when, over the daily inventories.
+
+    ``inventories`` holds r_date, network_element and serial_number, ``dates``
+    the r_date of every inventory taken, empty ones included.  Days without an
+    inventory end nothing.  Returns one row per stay of a unit on a node:
+    serial_number, network_element, first_date, last_date, inventories and
+    ending.  A stay is 'present' when it lasts to the last inventory, 'moved'
+    when the next inventory has the unit elsewhere, and else 'missing'.
+    """
+    taken = dates.agg(F.sort_array(F.collect_set("r_date")).alias("all"))
+    numbered = taken.select(F.posexplode("all").alias("number", "r_date"), F.size("all").alias("taken"))
+    numbered = numbered.select("r_date", "number", (F.col("taken") - 1).alias("last"))
+    units = inventories.where(~F.col("serial_number").isin("", NOT_DEFINED)).select("r_date", "serial_number", "network_element")
+    seen = units.distinct().join(numbered, "r_date")
+    unit = ["serial_number", "network_element"]
+    stay = F.col("number") - F.row_number().over(Window.partitionBy(*unit).orderBy("number"))
+    stays = seen.withColumn("stay", stay).groupBy(*unit, "stay", "last").agg(
+        F.min("r_date").alias("first_date"),
+        F.max("r_date").alias("last_date"),
+        F.count(F.lit(1)).alias("inventories"),
+        F.max("number").alias("number"),
+    )
+    # The unit isn't on this node in the next inventory, so any row there is another node's.
+    elsewhere = seen.select("serial_number", (F.col("number") - 1).alias("number"), F.lit(True).alias("elsewhere")).distinct()
+    ending = F.when(F.col("number") == F.col("last"), "present").when(F.col("elsewhere"), "moved").otherwise("missing")
+    return stays.join(elsewhere, ["serial_number", "number"], "left").select(
+        *unit, "first_date", "last_date", "inventories", ending.alias("ending")
+    )

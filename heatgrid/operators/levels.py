@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from heatgrid.functions.slots import local_day
 from heatgrid.operators.trends import HOT, NODE
 
 PENALTY = 1.0
@@ -79,7 +80,7 @@ def region_as_of(site_max: DataFrame, register: DataFrame, hot: float = HOT) ->
     periods = register.select(F.col("bs").alias("site"), "reg", "since", until.alias("until"))
     rows = site_max.where("max_temperature is not null").select("slot", "enm", "bs", F.col("max_temperature").alias("t"))
     held = (F.col("bs") == F.col("site")) & (F.col("slot") >= F.col("since")) & (F.col("until").isNull() | (F.col("slot") < F.col("until")))
-    day = F.to_date(F.col("slot") + F.make_dt_interval(hours=F.lit(3))).alias("day")
+    day = local_day(F.col("slot")).alias("day")
     return rows.join(periods, held, "left").groupBy(day, "reg").agg(
         F.count_distinct("enm", "bs").alias("sites"),
         F.count(F.lit(1)).alias("site_slots"),

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatgrid.functions.slots import SLOT_SECONDS
+from heatgrid.functions.slots import SLOT_SECONDS, local_day
 from heatgrid.functions.text import is_digits
-from heatgrid.operators.mo import attr
+from heatgrid.operators.mo import attr, energy_readings
 from heatgrid.operators.sfp import sfp_dump_attributes
 
 HOT = 50.0
@@ -26,7 +26,7 @@ def node_slots(valid: DataFrame) -> DataFrame:
 
 def node_temperature_history(valid: DataFrame, hot: float = HOT) -> DataFrame:
     """Per local day and node: slots with a temperature, its maximum and mean, and slots at ``hot`` or above."""
-    day = F.to_date(F.col("slot") + F.make_dt_interval(hours=F.lit(3))).alias("day")
+    day = local_day(F.col("slot")).alias("day")
     t = F.col("temperature")
     return node_slots(valid).groupBy(day, *NODE).agg(
         F.max("bs").alias("bs"),
@@ -75,6 +75,14 @@ def node_heat_anomaly(valid: DataFrame, look_back: int = 7, least_days: int = 4,
     return known.withColumn("deviation", F.round(F.col("temperature") - F.col("usual"), 1)).where(F.col("deviation") >= threshold)
 
 
+def node_products(snapshot: DataFrame) -> DataFrame:
+    """The products of every node's baseband and digital units, each once: enm, ne, product_name."""
+    first_unit = F.substring_index("ldn", ",", -1) == "FieldReplaceableUnit=BB-1"
+    unit = (F.col("mo_class") == "PlugInUnit") | (F.col("mo_class") == "FieldReplaceableUnit") & first_unit
+    products = snapshot.where(unit).select(*NODE, attr("productName").alias("product_name"))
+    return products.where("product_name is not null").distinct()
+
+
 def hardware_heat_profile(valid: DataFrame, snapshot: DataFrame, hot: float = HOT) -> DataFrame:
     """Temperatures by the product of the nodes' baseband and digital units.
 
@@ -85,10 +93,7 @@ def hardware_heat_profile(valid: DataFrame, snapshot: DataFrame, hot: float = HO
     nodes = node_slots(valid).where(t.isNotNull()).groupBy(*NODE).agg(
         F.count(t).alias("n"), F.sum(t).alias("total"), F.max(t).alias("peak"), F.count_if(t >= hot).alias("hot")
     )
-    first_unit = F.substring_index("ldn", ",", -1) == "FieldReplaceableUnit=BB-1"
-    unit = (F.col("mo_class") == "PlugInUnit") | (F.col("mo_class") == "FieldReplaceableUnit") & first_unit
-    products = snapshot.where(unit).select(*NODE, attr("productName").alias("product_name")).where("product_name is not null")
-    return nodes.join(products.distinct(), NODE, "left").groupBy("product_name").agg(
+    return nodes.join(node_products(snapshot), NODE, "left").groupBy("product_name").agg(
         F.count(F.lit(1)).alias("nodes"),
         F.sum("n").alias("node_slots"),
         (F.sum("total") / F.sum("n")).alias("mean_temperature"),
@@ -97,6 +102,34 @@ def hardware_heat_profile(valid: DataFrame, snapshot: DataFrame, hot: float = HO
     )
 
 
+def power_heat_fit(valid: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The straight line that best tells a node's mean temperature from its power draw, by product.
+
+    A node's power is the sum over its units; a node with a unit whose power is
+    unknown or not a plain number is left out.  Returns product_name, nodes,
+    mean_power, mean_temperature, slope, intercept and r2, the share of the
+    differences in temperature that the line explains.  The last three are NULL
+    where power never differs, r2 also where temperature never does.
+    """
+    plain = F.coalesce(F.col("power").rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.lit(False))
+    # Rounding makes sums equal that only the order of adding tells apart.
+    power = energy_readings(snapshot, "").groupBy(*NODE).agg(
+        F.round(F.sum(F.col("power").try_cast("double")), 9).alias("p"), F.every(plain).alias("known")
+    )
+    heat = node_slots(valid).groupBy(*NODE).agg(F.round(F.avg("temperature"), 9).alias("t")).where("t is not null")
+    nodes = heat.join(power.where("known"), NODE).join(node_products(snapshot), NODE, "left")
+    t, p = F.col("t"), F.col("p")
+    differs = F.min(p) < F.max(p)
+    return nodes.groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.avg(p).alias("mean_power"),
+        F.avg(t).alias("mean_temperature"),
+        F.when(differs, F.regr_slope(t, p)).alias("slope"),
+        F.when(differs, F.regr_intercept(t, p)).alias("intercept"),
+        F.when(differs & (F.min(t) < F.max(t)), F.regr_r2(t, p)).alias("r2"),
+    )
+
+
 def module_vendor_heat(dumps: DataFrame) -> DataFrame:
     """Optical modules and their temperatures by vendor; exact copies of a dump count once.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatgrid.operators import hardware_diff, levels, mo, templates, trends
+from heatgrid.operators import hardware_diff, levels, mo, percentiles, templates, trends, twins
 from heatgrid.operators.inventory import inventory_rows
 from heatgrid.operators.readings import valid_readings
 from heatgrid.plans import storage, telemetry
@@ -65,3 +65,20 @@ def capture_templates(spark: SparkSession, root: str) -> DataFrame:
 def heat_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of days on which a node kept one temperature level."""
     return levels.heat_change_points(node_temperature_history(spark, root))
+
+
+def temperature_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly temperature percentiles of every product, from daily summaries in a fresh store."""
+    store = percentiles.SummaryStore(spark, run_dir(spark, "temperature_summaries"))
+    store.add(_valid(spark, root), read_table(spark, root, "mo_snapshot"))
+    return percentiles.weekly_percentiles(store.summaries.read())
+
+
+def heat_twins(spark: SparkSession, root: str) -> DataFrame:
+    """The node most alike in temperature to each node."""
+    return twins.heat_twins(_valid(spark, root))
+
+
+def power_heat_fit(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly temperature follows power draw, by hardware product."""
+    return trends.power_heat_fit(_valid(spark, root), read_table(spark, root, "mo_snapshot"))
