@@ -36,10 +36,11 @@ def rank_adjacency(long_pos: DataFrame) -> DataFrame:
     b = long_pos.select(
         "slot", "column", (F.col("value") - 1).alias("value"), F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs")
     )
-    pairs = a.join(b, ["slot", "column", "value"], "inner").select("slot", "enm", "bs", "n_enm", "n_bs")
-    back = pairs.select("slot", F.col("n_enm").alias("enm"), F.col("n_bs").alias("bs"), F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs"))
-    both = pairs.unionByName(back)
-    return both.where(~((F.col("enm") == F.col("n_enm")) & (F.col("bs") == F.col("n_bs")))).distinct()
+    one, other = F.struct("enm", "bs"), F.struct(F.col("n_enm").alias("enm"), F.col("n_bs").alias("bs"))
+    # Most pairs meet in several orderings; each is kept once before it is listed both ways.
+    pairs = a.join(b, ["slot", "column", "value"]).select("slot", F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    ways = [F.struct(x.enm.alias("enm"), x.bs.alias("bs"), y.enm.alias("n_enm"), y.bs.alias("n_bs")) for x, y in ((F.col("a"), F.col("b")), (F.col("b"), F.col("a")))]
+    return pairs.where("a <> b").distinct().select("slot", F.inline(F.array(*ways)))
 
 
 def _sites_with_degree(sites: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,8 +70,10 @@ def site_coloring(sites: DataFrame, edges: DataFrame) -> DataFrame:
     ranked = materialize(ranked.select("slot", "enm", "bs", "degree", "rank"), "priorities")
     here = ranked.select("slot", "enm", "bs", "rank")
     there = ranked.select("slot", F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs"), F.col("rank").alias("n_rank"))
-    links = edges.join(here, ["slot", "enm", "bs"]).join(there, ["slot", "n_enm", "n_bs"])
-    links = materialize(links.where("n_rank < rank").select("slot", "rank", "n_rank"), "earlier-neighbours")
+    once = edges.where(F.struct("enm", "bs") < F.struct(F.col("n_enm").alias("enm"), F.col("n_bs").alias("bs")))
+    links = once.join(here, ["slot", "enm", "bs"]).join(there, ["slot", "n_enm", "n_bs"])
+    links = links.select("slot", F.greatest("rank", "n_rank").alias("rank"), F.least("rank", "n_rank").alias("n_rank"))
+    links = materialize(links, "earlier-neighbours")
     last = ranked.agg(F.max("rank")).first()[0] or 0
     colors = ranked.sparkSession.createDataFrame([], "slot timestamp, rank long, color int")
     for first in range(1, last + 1, BLOCK_SITES):
