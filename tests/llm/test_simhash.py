@@ -75,3 +75,9 @@ def test_rows_without_id_stay_and_empty_table(spark):
     assert got == {(None, 4), (4, 4), (None, None)}
     assert simhash.keep_one_each(docs).count() == 4
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_no_table_of_documents_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"made up text {i % 3}") for i in range(9)], "doc_id long, text string")
+    for found in (simhash.near_duplicates(docs), simhash.keep_one_each(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
