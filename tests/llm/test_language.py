@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -55,3 +56,14 @@ def test_undetermined_texts(spark):
     empty = language.train_language(docs.limit(0))
     assert {r.lang_pred for r in language.predict_language(docs, empty).collect()} == {"und"}
     assert language.predict_language(docs.limit(0), model).count() == 0
+
+
+def test_new_words_take_little_memory():
+    words = [f"word{i}" for i in range(200_000)]
+    model = language.LanguageModel(["aa", "bb"], np.ones((language.BUCKETS, 2)), np.zeros((2, 2)), {"word7": 1})
+    tracemalloc.start()
+    scores = model.word_scores(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
+    assert scores[:, 0].tolist() == [len(language.features(w, model.lexicon)) for w in words]
