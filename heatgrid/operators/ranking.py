@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatgrid.functions.sites import EQUIPMENT_KINDS
-from heatgrid.operators.positions import with_positions
 
 SITE = ["slot", "enm", "bs"]
 # Orderings in report order: (name, metric column, presence column).
@@ -44,53 +43,30 @@ def site_max_temperature(valid: DataFrame) -> DataFrame:
     )
 
 
-def _ordering_rows(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per slot, position column and site with the keys of that ordering.
-
-    ``p_*`` columns sort by presence, metric, bs and enm; ``r_*`` columns sort
-    by region (NULL first) and then the same keys, which is the order of
-    region first, then position.  One projection emits the rows of all wanted ``columns``.
-    """
-    if any(c.startswith("r_") for c in columns):
-        with_reg = site_max.join(site_regions.select("bs", "reg"), "bs", "left")
-    else:
-        with_reg = site_max.withColumn("reg", F.lit(None).cast("string"))
-    variants = []
-    for prefix, region in (("p_", False), ("r_", True)):
-        for name, metric, present in ORDERINGS:
-            if prefix + name not in columns:
-                continue
-            variants.append(
-                F.struct(
-                    F.lit(name).alias("ordering"),
-                    F.lit(prefix + name).alias("column"),
-                    (F.col("reg") if region else F.lit(None).cast("string")).alias("reg_key"),
-                    (F.lit(True) if present is None else F.col(present)).alias("present"),
-                    F.col(metric).cast("double").alias("metric"),
-                )
-            )
-    rows = with_reg.select(*SITE, "reg", F.explode(F.array(*variants)).alias("o"))
-    return rows.select(*SITE, "reg", "o.*")
-
-
 def long_positions(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
-    """The wanted positions (all twelve by default) of every site of every slot, one positioning pass.
+    """The wanted positions (all twelve by default) of every site of every slot.
 
     Sites having the kind come first by metric descending (NULLs last), then
     the rest; ties by bs, then enm.  Region columns put the region (NULL
     first) in front of that order; their place is global, not per region.
     Columns: slot, ordering, column, enm, bs, reg, value.
+
+    One shuffle brings a slot's sites together, one row each; there they are
+    sorted once per ordering.  A slot never has more sites than the network.
     """
-    rows = _ordering_rows(site_max, site_regions, columns)
-    order = [
-        F.col("reg_key").asc_nulls_first(),
-        F.col("present").desc(),
-        F.col("metric").desc_nulls_last(),
-        F.col("bs").asc(),
-        F.col("enm").asc(),
-    ]
-    ranked = with_positions(rows, ["slot", "column"], order, name="value")
-    return ranked.select("slot", "ordering", "column", "enm", "bs", "reg", "value")
+    if any(c.startswith("r_") for c in columns):
+        sites = site_max.join(site_regions.select("bs", "reg"), "bs", "left")
+    else:
+        sites = site_max.withColumn("reg", F.lit(None).cast("string"))
+    places = {}
+    for prefix, first in (("p_", []), ("r_", [F.col("reg").asc_nulls_first()])):
+        for name, metric, present in ORDERINGS:
+            if prefix + name in columns:
+                order = [*first, *([F.col(present).desc()] if present else []), F.col(metric).desc_nulls_last(), F.col("bs").asc(), F.col("enm").asc()]
+                places[prefix + name] = F.row_number().over(Window.partitionBy("slot").orderBy(*order)).cast("long")
+    each = [F.struct(F.lit(c[2:]).alias("ordering"), F.lit(c).alias("column"), F.col(c).alias("value")) for c in places]
+    rows = sites.select(*SITE, "reg", *[place.alias(c) for c, place in places.items()]).select(*SITE, "reg", F.inline(F.array(*each)))
+    return rows.select("slot", "ordering", "column", "enm", "bs", "reg", "value")
 
 
 def site_positions(long_pos: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from heatgrid.operators import coloring
+from heatgrid.operators import coloring, ranking
 from heatgrid.plans import telemetry
 from heatgrid.plans.telemetry import SlotReport
 
@@ -78,3 +78,17 @@ def test_report_has_one_row_per_enriched_reading(spark, small):
     rep = chain.report()
     assert rep.count() == chain.enriched().count()
     assert rep.where(F.col("g_f_temperature").isNull() | F.col("color").isNull()).isEmpty()
+
+
+def _shuffles(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def _maxima(spark):
+    columns = "max_temperature double, max_level int, max_bb double, max_duw double, max_tcu double, max_dus double, has_bb boolean, has_duw boolean, has_tcu boolean, has_dus boolean"
+    return spark.createDataFrame([], f"slot timestamp, enm string, bs string, {columns}")
+
+
+def test_all_orderings_take_one_shuffle(spark):
+    regions = F.broadcast(spark.createDataFrame([], "bs string, reg string"))
+    assert _shuffles(ranking.long_positions(_maxima(spark), regions)) == 1
