@@ -3,7 +3,7 @@
 Each function reads the input tables under ``root`` and returns the result of
 one step of the report: validation, dimensions, maxima, orderings, colouring
 and the report itself.  Steps whose results feed several later steps (the
-twelve positions, the adjacency) are checkpointed to the shared folder, which
+site maxima, the adjacency) are checkpointed to the shared folder, which
 cuts lineage and keeps lost executors from recomputing the whole chain.
 """
 
@@ -64,10 +64,14 @@ class SlotReport:
     def site_max(self) -> DataFrame:
         return ranking.site_max_temperature(self.valid)
 
+    def maxima(self) -> DataFrame:
+        """The site maxima, stored: all orderings start from them."""
+        if not hasattr(self, "_maxima"):
+            self._maxima = materialize(self.site_max(), "maxima")
+        return self._maxima
+
     def long_positions(self) -> DataFrame:
-        if not hasattr(self, "_long"):
-            self._long = ranking.long_positions(self.site_max(), self.site_regions())
-        return self._long
+        return ranking.long_positions(self.maxima(), self.site_regions())
 
     def positions(self, orderings: Sequence[str]) -> DataFrame:
         """Plain positions of the given orderings only."""
@@ -87,7 +91,7 @@ class SlotReport:
 
     def colors(self) -> DataFrame:
         if not hasattr(self, "_colors"):
-            sites = self.long_positions().select("slot", "enm", "bs").distinct()
+            sites = self.maxima().select("slot", "enm", "bs")
             self._colors = materialize(coloring.site_coloring(sites, self.adjacency()), "colors")
         return self._colors
 
@@ -172,7 +176,7 @@ def rank_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_adjacency(spark: SparkSession, root: str) -> DataFrame:
     """Per slot, pairs of sites adjacent in some ordering."""
-    return _chain(spark, root).adjacency()
+    return coloring.rank_adjacency(_chain(spark, root).long_positions())
 
 
 def site_coloring(spark: SparkSession, root: str) -> DataFrame:
