@@ -17,10 +17,10 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatgrid.operators.positions import materialize, with_positions
+from heatgrid.operators.positions import materialize
 
 # The block function runs in Python workers; shipping it by value keeps it
 # usable where the package is installed on the driver only.
@@ -32,13 +32,11 @@ BLOCK_SITES = 10_000
 
 def rank_adjacency(long_pos: DataFrame) -> DataFrame:
     """Ordered pairs of distinct sites standing next to each other in any ordering of a slot."""
-    a = long_pos.select("slot", "column", "value", "enm", "bs")
-    b = long_pos.select(
-        "slot", "column", (F.col("value") - 1).alias("value"), F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs")
-    )
-    one, other = F.struct("enm", "bs"), F.struct(F.col("n_enm").alias("enm"), F.col("n_bs").alias("bs"))
+    one = F.struct("enm", "bs")
+    following = F.lead(one).over(Window.partitionBy("slot", "column").orderBy("value"))
     # Most pairs meet in several orderings; each is kept once before it is listed both ways.
-    pairs = a.join(b, ["slot", "column", "value"]).select("slot", F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    pairs = long_pos.select("slot", one.alias("one"), following.alias("other")).select("slot", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "other")
+    pairs = pairs.where("other is not null").select("slot", "a", "b")
     ways = [F.struct(x.enm.alias("enm"), x.bs.alias("bs"), y.enm.alias("n_enm"), y.bs.alias("n_bs")) for x, y in ((F.col("a"), F.col("b")), (F.col("b"), F.col("a")))]
     return pairs.where("a <> b").distinct().select("slot", F.inline(F.array(*ways)))
 
@@ -66,7 +64,8 @@ def _color_block(block: pd.DataFrame) -> pd.DataFrame:
 def site_coloring(sites: DataFrame, edges: DataFrame) -> DataFrame:
     """Colour per slot and site: slot, enm, bs, degree, color."""
     order = [F.col("degree").desc(), F.col("h").asc(), F.col("enm").asc(), F.col("bs").asc()]
-    ranked = with_positions(_sites_with_degree(sites, edges), ["slot"], order, name="rank")
+    rank = F.row_number().over(Window.partitionBy("slot").orderBy(*order)).cast("long")
+    ranked = _sites_with_degree(sites, edges).withColumn("rank", rank)
     ranked = materialize(ranked.select("slot", "enm", "bs", "degree", "rank"), "priorities")
     here = ranked.select("slot", "enm", "bs", "rank")
     there = ranked.select("slot", F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs"), F.col("rank").alias("n_rank"))

@@ -92,3 +92,8 @@ def _maxima(spark):
 def test_all_orderings_take_one_shuffle(spark):
     regions = F.broadcast(spark.createDataFrame([], "bs string, reg string"))
     assert _shuffles(ranking.long_positions(_maxima(spark), regions)) == 1
+
+
+def test_neighbours_are_found_without_another_shuffle(spark):
+    regions = F.broadcast(spark.createDataFrame([], "bs string, reg string"))
+    assert _shuffles(coloring.rank_adjacency(ranking.long_positions(_maxima(spark), regions))) == 1
