@@ -4,29 +4,30 @@ Colouring order: degree descending, then the hex MD5 of ``enm|bs``; each site
 takes the smallest colour in 1..25 not held by an already coloured neighbour.
 With at most 24 neighbours, 25 colours always suffice.
 
-A site's colour depends on all sites before it, so a slot is coloured in
-blocks of its priority order.  Every block of every slot is a small task that
-gets the colours its sites' neighbours took in earlier blocks; the blocks of
-different slots run side by side.  A task's size is bounded however many sites
-a slot has.
+A site's colour depends on all sites before it, so each slot is coloured by one
+task and the slots run side by side.  A slot never has more sites than the
+network.  There the neighbours follow from the sites' positions, so the pairs,
+some ten for each site of each slot, are neither stored nor shuffled.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from heatgrid.operators.positions import materialize
+from heatgrid.operators.ranking import MATRIX_COLUMNS, SITE
 
-# The block function runs in Python workers; shipping it by value keeps it
+# The colouring runs in Python workers; shipping it by value keeps it
 # usable where the package is installed on the driver only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Sites of a slot that one task colours.
+# Sites of a slot whose neighbours are held as Python numbers at a time.
 BLOCK_SITES = 10_000
 
 
@@ -41,50 +42,75 @@ def rank_adjacency(long_pos: DataFrame) -> DataFrame:
     return pairs.where("a <> b").distinct().select("slot", F.inline(F.array(*ways)))
 
 
-def _sites_with_degree(sites: DataFrame, edges: DataFrame) -> DataFrame:
-    """Sites with their degree and the hash that breaks degree ties."""
-    degree = edges.groupBy("slot", "enm", "bs").agg(F.count(F.lit(1)).alias("degree"))
-    v = sites.select("slot", "enm", "bs").distinct().join(degree, ["slot", "enm", "bs"], "left")
-    v = v.withColumn("degree", F.coalesce("degree", F.lit(0)).cast("int"))
-    return v.withColumn("h", F.md5(F.concat(F.col("enm"), F.lit("|"), F.col("bs"))))
-
-
-def _color_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Colour one block of a slot: ``before`` holds earlier ranks of the block, ``taken`` earlier colours as bits."""
-    block = block.sort_values("rank")
-    colors: dict[int, int] = {}
-    for rank, before, taken in zip(block["rank"], block["before"], block["taken"]):
-        for other in before if before is not None else ():
-            taken |= 1 << colors[other]
-        free = ~(taken | 1)
-        colors[rank] = (free & -free).bit_length() - 1
-    return pd.DataFrame({"slot": block["slot"], "rank": block["rank"], "color": list(colors.values())})
-
-
-def site_coloring(sites: DataFrame, edges: DataFrame) -> DataFrame:
-    """Colour per slot and site: slot, enm, bs, degree, color."""
-    order = [F.col("degree").desc(), F.col("h").asc(), F.col("enm").asc(), F.col("bs").asc()]
-    rank = F.row_number().over(Window.partitionBy("slot").orderBy(*order)).cast("long")
-    ranked = _sites_with_degree(sites, edges).withColumn("rank", rank)
-    ranked = materialize(ranked.select("slot", "enm", "bs", "degree", "rank"), "priorities")
-    here = ranked.select("slot", "enm", "bs", "rank")
-    there = ranked.select("slot", F.col("enm").alias("n_enm"), F.col("bs").alias("n_bs"), F.col("rank").alias("n_rank"))
-    once = edges.where(F.struct("enm", "bs") < F.struct(F.col("n_enm").alias("enm"), F.col("n_bs").alias("bs")))
-    links = once.join(here, ["slot", "enm", "bs"]).join(there, ["slot", "n_enm", "n_bs"])
-    links = links.select("slot", F.greatest("rank", "n_rank").alias("rank"), F.least("rank", "n_rank").alias("n_rank"))
-    links = materialize(links, "earlier-neighbours")
-    last = ranked.agg(F.max("rank")).first()[0] or 0
-    colors = ranked.sparkSession.createDataFrame([], "slot timestamp, rank long, color int")
-    for first in range(1, last + 1, BLOCK_SITES):
-        in_block = F.col("rank").between(first, first + BLOCK_SITES - 1)
-        own = links.where(in_block)
-        known = own.join(colors.withColumnRenamed("rank", "n_rank"), ["slot", "n_rank"], "left")
-        seen = known.groupBy("slot", "rank").agg(
-            F.collect_list(F.when(F.col("n_rank") >= first, F.col("n_rank"))).alias("before"),
-            F.bit_or(F.expr("shiftleft(1L, color)")).alias("taken"),
-        )
-        block = ranked.where(in_block).select("slot", "rank").join(seen, ["slot", "rank"], "left")
-        block = block.withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
-        done = materialize(block.groupBy("slot").applyInPandas(_color_block, "slot timestamp, rank long, color int"), "colors")
-        colors = colors.unionByName(done)
-    return ranked.join(colors, ["slot", "rank"]).select("slot", "enm", "bs", "degree", "color")
+def neighbours(places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of sites standing next to each other in any ordering, once, by their row numbers."""
+    n = len(places[0])
+    pairs = []
+    for place in places:
+        order = np.empty(n, np.int64)
+        order[place - 1] = np.arange(n)
+        pairs.append(np.minimum(order[1:], order[:-1]) * n + np.maximum(order[1:], order[:-1]))
+    return np.divmod(np.unique(np.concatenate(pairs)), n)
+
+
+def greedy_colors(hashes: list[bytes], one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Degree and colour of each site of a slot, from the sites' hashes and each pair of neighbours once."""
+    n = len(hashes)
+    degree = np.bincount(one, minlength=n) + np.bincount(other, minlength=n)
+    halves = np.frombuffer(b"".join(hashes), ">u8").reshape(n, 2)
+    order = np.lexsort((halves[:, 1], halves[:, 0], -degree))
+    rank = np.empty(n, np.int64)
+    rank[order] = np.arange(n)
+    later, earlier = np.maximum(rank[one], rank[other]), np.minimum(rank[one], rank[other])
+    earlier = earlier[np.argsort(later, kind="stable")]
+    ends = np.cumsum(np.bincount(later, minlength=n))
+    bits: list[int] = []
+    done = 0
+    for first in range(0, n, BLOCK_SITES):
+        stops = ends[first : first + BLOCK_SITES]
+        near, at = earlier[done : stops[-1]].tolist(), 0
+        for stop in (stops - done).tolist():
+            taken = 0
+            for rank_before in near[at:stop]:
+                taken |= bits[rank_before]
+            bits.append(~taken & (taken + 1))
+            at = stop
+        done = stops[-1]
+    color = np.empty(n, np.int64)
+    color[order] = np.frexp(bits)[1]
+    return degree, color
+
+
+def _colored(sites: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
+    found = greedy_colors(sites["h"].to_pylist(), one, other)
+    sites = sites.drop_columns(["h"])
+    for name, values in zip(("degree", "color"), found):
+        sites = sites.append_column(name, pa.array(values, pa.int32()))
+    return sites
+
+
+def _color_placed(sites: pa.Table) -> pa.Table:
+    return _colored(sites, *neighbours([sites[c].to_numpy() for c in MATRIX_COLUMNS]))
+
+
+def _color_linked(sites: pa.Table, edges: pa.Table) -> pa.Table:
+    names = {site: i for i, site in enumerate(zip(sites["enm"].to_pylist(), sites["bs"].to_pylist()))}
+    ends = [[names[site] for site in zip(edges[enm].to_pylist(), edges[bs].to_pylist())] for enm, bs in (("enm", "bs"), ("n_enm", "n_bs"))]
+    one, other = np.array(ends, np.int64).reshape(2, -1)
+    return _colored(sites, one[one < other], other[one < other])
+
+
+def site_coloring(sites: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """The sites of each slot with their degree and color.
+
+    Neighbours are the given pairs, listed both ways as by ``rank_adjacency``.
+    Without ``edges`` they are found in the same way from the twelve positions
+    in ``sites`` (see ``ranking.site_places``), and the other columns are kept.
+    """
+    h = F.unhex(F.md5(F.concat(F.col("enm"), F.lit("|"), F.col("bs")))).alias("h")
+    rows = sites.select("*", h) if edges is None else sites.select(*SITE).distinct().select("*", h)
+    schema = rows.drop("h").schema.add("degree", IntegerType()).add("color", IntegerType())
+    if edges is None:
+        return rows.groupBy("slot").applyInArrow(_color_placed, schema)
+    links = edges.select(*[F.col(c).alias(c) for c in ("slot", "enm", "bs", "n_enm", "n_bs")])
+    return rows.groupBy("slot").cogroup(links.groupBy("slot")).applyInArrow(_color_linked, schema)

@@ -43,13 +43,12 @@ def site_max_temperature(valid: DataFrame) -> DataFrame:
     )
 
 
-def long_positions(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
-    """The wanted positions (all twelve by default) of every site of every slot.
+def site_places(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
+    """Every site of every slot with its region and the wanted positions (all twelve by default).
 
     Sites having the kind come first by metric descending (NULLs last), then
     the rest; ties by bs, then enm.  Region columns put the region (NULL
     first) in front of that order; their place is global, not per region.
-    Columns: slot, ordering, column, enm, bs, reg, value.
 
     One shuffle brings a slot's sites together, one row each; there they are
     sorted once per ordering.  A slot never has more sites than the network.
@@ -64,8 +63,14 @@ def long_positions(site_max: DataFrame, site_regions: DataFrame, columns: Sequen
             if prefix + name in columns:
                 order = [*first, *([F.col(present).desc()] if present else []), F.col(metric).desc_nulls_last(), F.col("bs").asc(), F.col("enm").asc()]
                 places[prefix + name] = F.row_number().over(Window.partitionBy("slot").orderBy(*order)).cast("long")
-    each = [F.struct(F.lit(c[2:]).alias("ordering"), F.lit(c).alias("column"), F.col(c).alias("value")) for c in places]
-    rows = sites.select(*SITE, "reg", *[place.alias(c) for c, place in places.items()]).select(*SITE, "reg", F.inline(F.array(*each)))
+    return sites.select(*SITE, "reg", *[place.alias(c) for c, place in places.items()])
+
+
+def long_positions(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
+    """The positions of ``site_places``, one row each: slot, ordering, column, enm, bs, reg, value."""
+    sites = site_places(site_max, site_regions, columns)
+    each = [F.struct(F.lit(c[2:]).alias("ordering"), F.lit(c).alias("column"), F.col(c).alias("value")) for c in sites.columns[4:]]
+    rows = sites.select(*SITE, "reg", F.inline(F.array(*each)))
     return rows.select("slot", "ordering", "column", "enm", "bs", "reg", "value")
 
 

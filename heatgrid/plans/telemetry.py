@@ -2,8 +2,8 @@
 
 Each function reads the input tables under ``root`` and returns the result of
 one step of the report: validation, dimensions, maxima, orderings, colouring
-and the report itself.  Steps whose results feed several later steps (the
-site maxima, the adjacency) are checkpointed to the shared folder, which
+and the report itself.  Results that may feed several later steps (the site
+maxima, the adjacency, the colours) are stored in the shared folder, which
 cuts lineage and keeps lost executors from recomputing the whole chain.
 """
 
@@ -65,7 +65,7 @@ class SlotReport:
         return ranking.site_max_temperature(self.valid)
 
     def maxima(self) -> DataFrame:
-        """The site maxima, stored: all orderings start from them."""
+        """The site maxima, stored for the orderings that are listed one row each."""
         if not hasattr(self, "_maxima"):
             self._maxima = materialize(self.site_max(), "maxima")
         return self._maxima
@@ -89,10 +89,13 @@ class SlotReport:
             self._adj = materialize(coloring.rank_adjacency(self.long_positions()), "adjacency")
         return self._adj
 
+    def colored_places(self) -> DataFrame:
+        """Every site of every slot with its twelve positions, degree and colour."""
+        return coloring.site_coloring(ranking.site_places(self.site_max(), self.site_regions()))
+
     def colors(self) -> DataFrame:
         if not hasattr(self, "_colors"):
-            sites = self.maxima().select("slot", "enm", "bs")
-            self._colors = materialize(coloring.site_coloring(sites, self.adjacency()), "colors")
+            self._colors = materialize(self.colored_places().select("slot", "enm", "bs", "degree", "color"), "colors")
         return self._colors
 
     def report(self) -> DataFrame:

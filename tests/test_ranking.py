@@ -73,6 +73,16 @@ def test_colors_equal_the_sequential_greedy_ones_in_any_blocks(spark, small, mon
         assert got == want
 
 
+def test_colors_are_the_same_from_positions_and_from_listed_neighbours(spark, small):
+    chain = SlotReport.from_tables(spark, small)
+    recent = chain.site_max().join(chain.valid.select("slot").distinct().orderBy("slot").limit(5), "slot", "left_semi")
+    places = ranking.site_places(recent, chain.site_regions())
+    columns = ["slot", "enm", "bs", "degree", "color"]
+    listed = coloring.site_coloring(recent, coloring.rank_adjacency(ranking.long_positions(recent, chain.site_regions())))
+    held = sorted(map(tuple, coloring.site_coloring(places).select(*columns).collect()))
+    assert held == sorted(map(tuple, listed.select(*columns).collect())) and held
+
+
 def test_report_has_one_row_per_enriched_reading(spark, small):
     chain = SlotReport.from_tables(spark, small)
     rep = chain.report()
@@ -97,3 +107,8 @@ def test_all_orderings_take_one_shuffle(spark):
 def test_neighbours_are_found_without_another_shuffle(spark):
     regions = F.broadcast(spark.createDataFrame([], "bs string, reg string"))
     assert _shuffles(coloring.rank_adjacency(ranking.long_positions(_maxima(spark), regions))) == 1
+
+
+def test_a_slot_is_colored_without_another_shuffle(spark):
+    regions = F.broadcast(spark.createDataFrame([], "bs string, reg string"))
+    assert _shuffles(coloring.site_coloring(ranking.site_places(_maxima(spark), regions))) == 1
