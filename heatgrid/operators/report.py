@@ -38,9 +38,11 @@ FILLS = _palette()
 RANK_OFFSET = 100000
 
 
-def site_report_info(matrix: DataFrame, colors: DataFrame) -> DataFrame:
-    """Per slot and site: the six positions and the colour."""
+def site_report_info(matrix: DataFrame, colors: DataFrame | None = None) -> DataFrame:
+    """Per slot and site: the six positions and the colour, which ``matrix`` holds itself if no ``colors`` are given."""
     ranks = [F.col(src).alias(dst) for dst, src in RANK_COLUMNS.items()]
+    if colors is None:
+        return matrix.select("slot", "enm", "bs", *ranks, "color")
     return matrix.select("slot", "enm", "bs", *ranks).join(
         colors.select("slot", "enm", "bs", "color"), ["slot", "enm", "bs"], "left"
     )

@@ -99,8 +99,7 @@ class SlotReport:
         return self._colors
 
     def report(self) -> DataFrame:
-        info = report.site_report_info(self.matrix(), self.colors())
-        return report.temperature_report(self.enriched(), info)
+        return report.temperature_report(self.enriched(), report.site_report_info(self.colored_places()))
 
 
 def _chain(spark: SparkSession, root: str) -> SlotReport:
