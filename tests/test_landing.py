@@ -6,7 +6,7 @@ import datetime as dt
 import gzip
 import os
 
-from heatgrid.sources.landing import read_landed
+from heatgrid.sources.landing import listed_files, read_landed
 
 NODE = "SubNetwork=ONRM,ManagedElement=MS0001"
 NAME = "A20261115.0015+0300-0030+0300_{}_statsfile.xml.gz"
@@ -43,3 +43,17 @@ def test_cut_off_files_hide_no_others(spark, scratch):
     assert len(spark_slot) == 1 and spark_slot == {str(spark.createDataFrame([(slot.replace(tzinfo=dt.timezone.utc),)], "t timestamp").first().t)}
     other = by_key["/elsewhere/file.gz"]
     assert (other.slot, other.enm, other.du_type, other.xml) == (None, None, None, "z")
+
+
+def test_files_are_listed_by_tasks(spark, scratch):
+    """No plan holds a list of the landed files, which would come together on the driver."""
+    for server in ("m1", "m2"):
+        for i in range(20):
+            land(scratch, f"/landing/pm/{server}/{NODE}/{NAME.format(i)}", gzip.compress(b"<a/>"))
+    land(scratch, f"/landing/pm/m1/{NODE}/.{NAME.format('hidden')}", gzip.compress(b"<a/>"))
+    land(scratch, f"/landing/pm/m1/{NODE}/{NAME.format('begun')}", b"")
+    rows = read_landed(spark, scratch)
+    assert not [f for f in rows.inputFiles() if f.endswith(".gz")]
+    assert rows.where("status = 'ok' and xml = '<a/>'").count() == rows.count() == 40
+    listed = listed_files(spark, scratch)
+    assert listed.count() == 40 and not [f for f in listed.inputFiles() if f.endswith(".gz")]
