@@ -23,16 +23,20 @@ ORDERING_NAMES = [o[0] for o in ORDERINGS]
 MATRIX_COLUMNS = [f"p_{n}" for n in ORDERING_NAMES] + [f"r_{n}" for n in ORDERING_NAMES]
 
 
-def site_max_temperature(valid: DataFrame) -> DataFrame:
+def site_max_temperature(valid: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
     """Per slot and site: hottest reading overall and per kind, BB level, kinds present.
 
     One aggregation with map-side partial aggregates, so a site carrying many
-    nodes is reduced before the shuffle.
+    nodes is reduced before the shuffle.  With ``listed`` columns, ``valid`` is
+    enriched: each site then has its ``reg`` too, and those columns of its
+    readings as the list ``readings``.
     """
     t, k = F.col("temperature"), F.col("du_type")
     aggs = [F.max(t).alias("max_temperature"), F.max(F.when(k == "BB", F.col("temperature_level"))).alias("max_level")]
     aggs += [F.max(F.when(k == kind, t)).alias(f"max_{kind.lower()}") for kind in EQUIPMENT_KINDS]
     aggs += [F.bool_or(k == kind).alias(f"has_{kind.lower()}") for kind in EQUIPMENT_KINDS]
+    if listed:
+        aggs += [F.max("reg").alias("reg"), F.collect_list(F.struct(*listed)).alias("readings")]
     out = valid.groupBy(*SITE).agg(*aggs)
     return out.select(
         *SITE,
@@ -40,10 +44,11 @@ def site_max_temperature(valid: DataFrame) -> DataFrame:
         F.col("max_level").cast("int").alias("max_level"),
         "max_bb", "max_duw", "max_tcu", "max_dus",
         "has_bb", "has_duw", "has_tcu", "has_dus",
+        *(["reg", "readings"] if listed else []),
     )
 
 
-def site_places(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
+def site_places(site_max: DataFrame, site_regions: DataFrame | None, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
     """Every site of every slot with its region and the wanted positions (all twelve by default).
 
     Sites having the kind come first by metric descending (NULLs last), then
@@ -52,8 +57,12 @@ def site_places(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[
 
     One shuffle brings a slot's sites together, one row each; there they are
     sorted once per ordering.  A slot never has more sites than the network.
+    Sites that hold their region and readings themselves need no ``site_regions``
+    and keep their readings.
     """
-    if any(c.startswith("r_") for c in columns):
+    if site_regions is None:
+        sites = site_max
+    elif any(c.startswith("r_") for c in columns):
         sites = site_max.join(site_regions.select("bs", "reg"), "bs", "left")
     else:
         sites = site_max.withColumn("reg", F.lit(None).cast("string"))
@@ -63,7 +72,7 @@ def site_places(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[
             if prefix + name in columns:
                 order = [*first, *([F.col(present).desc()] if present else []), F.col(metric).desc_nulls_last(), F.col("bs").asc(), F.col("enm").asc()]
                 places[prefix + name] = F.row_number().over(Window.partitionBy("slot").orderBy(*order)).cast("long")
-    return sites.select(*SITE, "reg", *[place.alias(c) for c, place in places.items()])
+    return sites.select(*SITE, "reg", *[place.alias(c) for c, place in places.items()], *[c for c in sites.columns if c == "readings"])
 
 
 def long_positions(site_max: DataFrame, site_regions: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:

@@ -17,6 +17,8 @@ RANK_COLUMNS = {
     "g_f_temperature_tcu": "p_tcu",
     "g_f_temperature_dus": "p_dus",
 }
+#: What the report takes from a reading itself.
+READING_COLUMNS = ["id", "reg", "ne", "du_type", "temperature", "temperature_level"]
 REPORT_COLUMNS = [
     "slot", "id", "bs", "reg", "enm", "ne", "du_type", "temperature", "temperature_level",
     *RANK_COLUMNS, "color",
@@ -42,20 +44,24 @@ def site_report_info(matrix: DataFrame, colors: DataFrame | None = None) -> Data
     """Per slot and site: the six positions and the colour, which ``matrix`` holds itself if no ``colors`` are given."""
     ranks = [F.col(src).alias(dst) for dst, src in RANK_COLUMNS.items()]
     if colors is None:
-        return matrix.select("slot", "enm", "bs", *ranks, "color")
+        return matrix.select("slot", "enm", "bs", *ranks, "color", *[c for c in matrix.columns if c == "readings"])
     return matrix.select("slot", "enm", "bs", *ranks).join(
         colors.select("slot", "enm", "bs", "color"), ["slot", "enm", "bs"], "left"
     )
 
 
-def temperature_report(enriched: DataFrame, site_info: DataFrame) -> DataFrame:
+def temperature_report(enriched: DataFrame | None, site_info: DataFrame) -> DataFrame:
     """Every enriched reading with its site's six ranks and colour.
 
     The join is keyed by slot and site; the site table is one row per slot
     and site, so it is broadcast when small, and adaptive execution splits a
-    hot site's partition otherwise.
+    hot site's partition otherwise.  Sites that hold the list of their
+    ``readings`` need no ``enriched`` and no join.
     """
-    rows = enriched.join(site_info, ["slot", "enm", "bs"], "left")
+    if enriched is None:
+        rows = site_info.select("*", F.inline("readings"))
+    else:
+        rows = enriched.join(site_info, ["slot", "enm", "bs"], "left")
     return rows.select(*REPORT_COLUMNS)
 
 

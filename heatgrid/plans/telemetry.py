@@ -99,7 +99,16 @@ class SlotReport:
         return self._colors
 
     def report(self) -> DataFrame:
-        return report.temperature_report(self.enriched(), report.site_report_info(self.colored_places()))
+        """The report, per slot in overall order.
+
+        Readings are shuffled once, by slot.  There they stay with their site, as
+        a list, while the sites are ranked and coloured.  Slots are dealt out in
+        their order, so sorting each task's rows puts all of them in order.
+        """
+        rows = self.enriched().repartitionByRange("slot")
+        places = ranking.site_places(ranking.site_max_temperature(rows, report.READING_COLUMNS), None)
+        rows = report.temperature_report(None, report.site_report_info(coloring.site_coloring(places)))
+        return rows.sortWithinPartitions("slot", "g_f_temperature")
 
 
 def _chain(spark: SparkSession, root: str) -> SlotReport:
@@ -188,7 +197,7 @@ def site_coloring(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_report(spark: SparkSession, root: str) -> DataFrame:
     """The slot report of all stored readings, per slot in overall order."""
-    return _chain(spark, root).report().orderBy("slot", "g_f_temperature")
+    return _chain(spark, root).report()
 
 
 def report_format(spark: SparkSession, root: str) -> DataFrame:

@@ -112,3 +112,11 @@ def test_neighbours_are_found_without_another_shuffle(spark):
 def test_a_slot_is_colored_without_another_shuffle(spark):
     regions = F.broadcast(spark.createDataFrame([], "bs string, reg string"))
     assert _shuffles(coloring.site_coloring(ranking.site_places(_maxima(spark), regions))) == 1
+
+
+def test_report_shuffles_its_readings_once(spark, small):
+    rows = SlotReport.from_tables(spark, small).report()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Exchange rangepartitioning")) == (0, 1)
+    places = [(r.slot, r.g_f_temperature) for r in rows.select("slot", "g_f_temperature").collect()]
+    assert places == sorted(places)
