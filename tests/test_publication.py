@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,20 @@ def test_texts_come_back_unchanged_and_reports_stay(spark, scratch):
         assert len(held) == 2 * rows.count()
 
 
+def test_published_slots_are_compressed_and_whole(spark, scratch):
+    columns = "slot timestamp, enm string, ne string, g_f_temperature long"
+    slots = [dt.datetime(2026, 11, 15, 12), dt.datetime(2026, 11, 15, 12, 15)]
+    rows = spark.createDataFrame([(slot, "m1", f"N{i}", i + 1) for slot in slots for i in range(500)], columns)
+    roots = [(f"{scratch}/quarter", "yyyy/MM/dd/HHmm"), (f"{scratch}/month", "yyyy/MM")]
+    counted = sinks.publish_report(rows, dt.datetime(2026, 11, 15, 12, 37), roots).collect()
+    assert sorted((r.root, r.rows) for r in counted) == sorted((root, 500) for root, _ in roots for _ in slots)
+    for root, _ in roots:
+        files = [f for f in Path(root).rglob("part-*")]
+        assert files and all(f.name.endswith(".csv.gz") for f in files)
+        held = spark.read.option("recursiveFileLookup", True).csv(root, header=True).groupBy("ne").count().collect()
+        assert {(r.ne, r["count"]) for r in held} == {(f"N{i}", 2) for i in range(500)}
+
+
 def test_every_inventory_run_is_published_to_all_roots(spark, small):
     exports = spark.read.parquet(f"{small}/mo_exports.parquet")
     expected = Counter(map(tuple, inventory_rows(exports).select(*INVENTORY_COLUMNS).collect()))
