@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heatgrid.operators import dimensions
 from heatgrid.operators.slotstore import SlotStore
-from heatgrid.operators.store import VersionedTable
+from heatgrid.operators.store import PartitionedStore, VersionedTable
 from heatgrid.plans import inventory, storage
 from heatgrid.sources.register import site_region_load
 from heatgrid.sources.tables import read_table
@@ -92,3 +92,14 @@ def test_dump_round_trip_on_odd_rows(spark, odd):
     replayed = storage.delimited_replay(spark, odd)
     original = read_table(spark, odd, "readings").select(*replayed.columns)
     assert replayed.exceptAll(original).isEmpty() and original.exceptAll(replayed).isEmpty()
+
+
+def test_stores_leave_no_shuffle_files(spark, scratch):
+    def held() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return files.mkString(" ").count("shuffle_")
+
+    store = PartitionedStore(spark, scratch, "n long, k long", ["k"])
+    before = held()
+    store.overwrite_partitions(spark.range(1000).selectExpr("id n", "id % 3 k"))
+    assert held() <= before and store.read().count() == 1000
