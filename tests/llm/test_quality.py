@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from heatgrid.llm import quality
+from heatgrid.llm import filters, quality
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -64,3 +65,22 @@ def test_probability_depends_on_the_text_alone():
     alone = np.concatenate([model.probabilities([t]) for t in texts])
     assert np.allclose(model.probabilities(texts), alone)
     assert np.allclose(model.probabilities(texts[::-1])[::-1], alone)
+
+
+def test_filters_judge_few_texts_at_a_time():
+    class Docs:
+        schema = None
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    sizes = []
+
+    def good(texts):
+        sizes.append(len(texts))
+        return np.array([t != "bad" for t in texts])
+
+    texts = ["good", "bad", None] * 2_000
+    kept = list(filters.keep_rows(Docs(), good)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+    assert max(sizes) <= filters.TEXTS and sum(sizes) == 6_000
+    assert [t for b in kept for t in b.column(0).to_pylist()] == [t for t in texts if t != "bad"]
