@@ -67,3 +67,17 @@ def test_new_words_take_little_memory():
     tracemalloc.stop()
     assert peak < 150_000_000
     assert scores[:, 0].tolist() == [len(language.features(w, model.lexicon)) for w in words]
+
+
+def test_many_texts_take_little_memory():
+    texts = [" ".join(f"word{i % 50}" for i in range(n)) for n in range(500, 1_000)] + ["12", None]
+    model = language.LanguageModel(list("abcd"), np.random.default_rng(2).normal(size=(language.BUCKETS, 4)), np.zeros((4, 4)), {})
+    tracemalloc.start()
+    found, scores = language.main_languages(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+    assert (found[-2:], scores[-2:]) == ([language.UNKNOWN] * 2, [0.0] * 2)
+    for i in (0, 250, 499):
+        (chance,) = model.label([texts[i].split()])
+        assert found[i] == "abcd"[chance.mean(axis=0).argmax()] and np.isclose(scores[i], chance.mean(axis=0).max())
