@@ -107,3 +107,31 @@ def test_every_segmentation_is_decoded(monkeypatch):
     decode = search.decode
     monkeypatch.setattr(search, "decode", lambda ids: "other" if ids == second else decode(ids))
     assert [exact for *_, exact, _ in search.choices("plain words")] == [True, False, True]
+
+
+def test_words_that_begin_alike_are_searched_once():
+    with open(path(), "rb") as file:
+        search = Segmenter(file.read(), 3)
+    looked_up = []
+
+    class Scores(dict):
+        def get(self, part, default=None):
+            looked_up.append(part)
+            return super().get(part, default)
+
+    search.scores = Scores(search.scores)
+    words = {"segmentation" + end for end in ("", "s", "al", "ally", "ü௵", "²")} | {"s", "zz"}
+    search.learn(words)
+    assert looked_up.count("m") == 1
+    for word in words:
+        (score, ids), *others = search.word(word)
+        assert search.words[word] == (score, ids, score - others[0][0] if others else np.inf)
+
+
+def test_texts_together_equal_texts_alone(monkeypatch):
+    monkeypatch.setattr("heatgrid.llm.nbest.LOT_CHARACTERS", 20)
+    monkeypatch.setattr("heatgrid.llm.nbest.KEPT_WORDS", 3)
+    with open(path(), "rb") as file:
+        search = Segmenter(file.read(), 3)
+    texts = ["plain words here", "", "a.b, c\nplain", "words  and words", "ü௵x² .", "here"]
+    assert list(search.all_choices(texts)) == [search.choices(t) for t in texts]
