@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from heatgrid.llm import filters, quality
+from heatgrid.llm import encoder, filters, quality
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -84,3 +84,17 @@ def test_filters_judge_few_texts_at_a_time():
     kept = list(filters.keep_rows(Docs(), good)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
     assert max(sizes) <= filters.TEXTS and sum(sizes) == 6_000
     assert [t for b in kept for t in b.column(0).to_pylist()] == [t for t in texts if t != "bad"]
+
+
+def test_filters_free_the_words_kept_for_encoding(monkeypatch):
+    class Rows:
+        schema = "text string"
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    kept = {"tokenizer": None}
+    monkeypatch.setattr(encoder, "_encoders", kept)
+    batch = pa.record_batch({"text": ["a", "b"]})
+    (got,) = filters.keep_rows(Rows(), lambda texts: np.array([not kept and t == "a" for t in texts]))(iter([batch]))
+    assert got.column("text").to_pylist() == ["a"]
